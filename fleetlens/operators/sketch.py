@@ -1,0 +1,53 @@
+"""Frequent items in one pass with bounded memory per task (Misra-Gries summaries).
+
+Each task folds its rows, one Arrow batch at a time, into a summary of at
+most ``capacity`` counters: after adding a batch's counts, the
+``capacity + 1``-th largest counter is subtracted from all and the
+non-positive ones are dropped.  A summary undercounts any item by at most
+``rows / (capacity + 1)``.  Task summaries (a few hundred rows each) are then
+summed with one small shuffle, and the bound adds up to ``N / (capacity + 1)``
+over all ``N`` rows.  The hot item stays one counter however many rows it has.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "item string, count long, rows long"
+
+
+def frequent_items(items: DataFrame, min_share: float, capacity: int = 1000) -> DataFrame:
+    """Items whose share of all rows is at least ``min_share``, with an estimated share.
+
+    ``items`` has one column, ``item``; NULL items count in the total only.
+    The estimate is a lower bound within ``1 / (capacity + 1)`` of the true
+    share, so every item at ``min_share`` or above is returned and none below
+    ``min_share - 1 / (capacity + 1)``.
+    """
+    error = 1.0 / (capacity + 1)
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here so that it travels to the Python workers by value.
+        counts = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            counts = counts.add(batch["item"].dropna().value_counts(), fill_value=0)
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        yield pd.DataFrame({"item": list(counts.index) + [None],
+                            "count": list(counts.values.astype("int64")) + [0],
+                            "rows": [0] * len(counts) + [rows]})
+
+    summaries = items.select("item").mapInPandas(fold, SUMMARY_SCHEMA)
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    total = merged.where(F.col("item").isNull()).agg(F.sum("rows")).scalar()
+    share = F.col("count") / total
+    return (merged.where(F.col("item").isNotNull() & (share >= F.lit(min_share - error)))
+            .select(F.col("item"), share.alias("share_estimate")))
