@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import datastore_name, gb, short_host, storage_bay
@@ -94,7 +95,7 @@ def append_inventory_slice(snapshot: DataFrame, history_path: str, slice_label:
     Earlier slices stay untouched; writing the same label again replaces it.
     """
     replace_slices(snapshot.withColumn(SLICE, F.lit(slice_label)), history_path, SLICE)
-    schema = snapshot.schema.add(SLICE, "string")
+    schema = StructType([*snapshot.schema.fields, StructField(SLICE, StringType())])
     stored = snapshot.sparkSession.read.schema(schema).parquet(history_path)
     return stored.where(F.col(SLICE) == slice_label).drop(SLICE)
 
