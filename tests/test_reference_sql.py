@@ -24,13 +24,21 @@ def job(name: str):
     raise LookupError(name)
 
 
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duckdb_over(tables_dir("sf0.01"))
+def con(scale):
+    return duckdb_over(tables_dir(scale))
 
 
 @pytest.mark.parametrize("sql_file", SQL, ids=[p.stem for p in SQL])
-def test_matches_reference_sql(spark, con, sql_file):
-    df = job(sql_file.stem)(spark, tables_dir("sf0.01"))
+def test_matches_reference_sql(spark, con, scale, sql_file):
+    df = job(sql_file.stem)(spark, tables_dir(scale))
     problems = compare(df, con, sql_file.read_text())
     assert not problems, "\n".join(problems)
