@@ -38,15 +38,19 @@ def first_per_name(df: DataFrame, name_col: str, key_alias: str | None = None) -
     return keep_first(keyed, [F.col(key_alias)], order)
 
 
-def dedupe_vms(vm_info: DataFrame) -> DataFrame:
+def dedupe_vms(vm_info: DataFrame, key_alias: str | None = None) -> DataFrame:
     """One VM export row per VM name: the inventory's selection rule.
 
     Names compare ignoring case and trailing spaces.  The greatest PowerState
     in text order wins (NULL last), so a VM also seen powered on is not powered
-    off; ties go to the least row by the remaining columns, NULLs last.
+    off; ties go to the least row by the remaining columns, NULLs last.  With
+    ``key_alias`` the name key is kept as a column; the result is then hash
+    partitioned on it, so later joins on that key do not shuffle the VMs again.
     """
     order = [F.col("PowerState").desc_nulls_last()] + asc_nulls_last(others(vm_info.columns, "PowerState"))
-    return keep_first(vm_info, [name_key("VMName")], order)
+    if key_alias is None:
+        return keep_first(vm_info, [name_key("VMName")], order)
+    return keep_first(vm_info.withColumn(key_alias, name_key("VMName")), [F.col(key_alias)], order)
 
 
 def unique_hosts(host_info: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def vm_owners(vm_info: DataFrame, ci_inventory: DataFrame, companies: DataFrame)
     names = (companies.select(name_key("name").alias("_owner"), F.col("name").alias("Client"))
              .where(F.col("_owner").isNotNull()))
     matches = names.groupBy("_owner").agg(F.count("*").alias("_m"))
-    vms = attach(dedupe_vms(vm_info).withColumn("_vk", name_key("VMName")), owner, "_vk")
+    vms = attach(dedupe_vms(vm_info, "_vk"), owner, "_vk")
     return (vms.join(names, "_owner", "left").join(matches, "_owner", "left")
             .withColumn("_weight", F.lit(1.0) / F.coalesce("_m", F.lit(1))))
 
@@ -77,7 +77,7 @@ def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFram
     energy = (clean_readings(readings).groupBy(name_key("resource_name").alias("_vk"))
               .agg(F.count("*").alias("readings"), F.sum("energy_kwh").alias("energy_kwh")))
     status = one_row_lookup(server_items(ci_inventory), "name", "_vk", {"_status": name_key("InstallStatus")})
-    vms = dedupe_vms(vm_info).withColumn("_vk", name_key("VMName"))
+    vms = dedupe_vms(vm_info, "_vk")
     for side in (energy, status, disk_totals_per_vm(vm_disk)):
         vms = attach(vms, side, "_vk")
     per_vcpu = F.col("energy_kwh") / F.col("readings") / F.col("CPUs")

@@ -54,8 +54,7 @@ def vm_inventory(vm_info: DataFrame, vm_disk: DataFrame, vm_config: DataFrame, d
     trimmed only at the end, so names differing by a leading space stay two
     rows.  Every lookup contributes one whole row per key; no match gives NULL.
     """
-    vms = (dedupe_vms(vm_info)
-           .withColumn("_vk", name_key("VMName"))
+    vms = (dedupe_vms(vm_info, "_vk")
            .withColumn("_dk", name_key(datastore_name("Path")))
            .withColumn("_ck", name_key("Cluster")))
     disk = one_row_lookup(vm_disk, "VMName", "_vk", {"DiskCapacity_GB": gb("DiskCapacity")})
