@@ -45,37 +45,74 @@ def import_stamp(as_of: dt.datetime | str | None) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def vm_inventory(vm_info: DataFrame, vm_disk: DataFrame, vm_config: DataFrame, datastore_info: DataFrame,
-                 vm_network: DataFrame, cluster_info: DataFrame, ci_inventory: DataFrame,
-                 as_of: dt.datetime | str | None = None) -> DataFrame:
+def _enrich(vms: DataFrame, source: DataFrame | None, name_col: str, key_alias: str,
+            assignments: dict[str, Column], types: dict[str, str]) -> DataFrame:
+    """Attaches one lookup; without a source table the columns are typed NULLs."""
+    if source is None:
+        return vms.withColumns({c: F.lit(None).cast(types[c]) for c in assignments})
+    return attach(vms, one_row_lookup(source, name_col, key_alias, assignments), key_alias)
+
+
+def enrich_disk(vms: DataFrame, vm_disk: DataFrame | None) -> DataFrame:
+    """DiskCapacity_GB of one disk of the VM (the least disk row), not the sum of its disks."""
+    return _enrich(vms, vm_disk, "VMName", "_vk", {"DiskCapacity_GB": gb("DiskCapacity")}, {"DiskCapacity_GB": "bigint"})
+
+
+def enrich_cpu(vms: DataFrame, vm_config: DataFrame | None) -> DataFrame:
+    """CPU layout and guest tools version from the VM's configuration row."""
+    return _enrich(vms, vm_config, "VMName", "_vk", {
+        "CPUCoresPerSocket": F.col("CoresPerSocket"), "CPUSockets": F.col("Sockets"),
+        "ToolsVersion": F.col("ToolsVersion")},
+        {"CPUCoresPerSocket": "int", "CPUSockets": "int", "ToolsVersion": "string"})
+
+
+def enrich_network(vms: DataFrame, vm_network: DataFrame | None) -> DataFrame:
+    """NetworkIP: the IPv4 address of the VM's least adapter row."""
+    return _enrich(vms, vm_network, "VMName", "_vk", {"NetworkIP": F.col("IPv4Address")}, {"NetworkIP": "string"})
+
+
+def enrich_lifecycle(vms: DataFrame, ci_inventory: DataFrame | None) -> DataFrame:
+    """Lifecycle columns of the VM's CMDB server item, prefixed ``Server_``."""
+    items = None if ci_inventory is None else server_items(ci_inventory)
+    return _enrich(vms, items, "name", "_vk", {
+        "Server_CheckedOutDate": F.col("CheckedOutDate"), "Server_HardwareStatus": F.col("HardwareStatus"),
+        "Server_CreatedDate": F.col("CreatedDate"), "Server_SupportGroup": F.col("SupportGroup")},
+        {"Server_CheckedOutDate": "timestamp_ntz", "Server_HardwareStatus": "string",
+         "Server_CreatedDate": "timestamp_ntz", "Server_SupportGroup": "string"})
+
+
+def enrich_datastore(vms: DataFrame, datastore_info: DataFrame | None) -> DataFrame:
+    """Address, sizes (GiB), free percentage and storage bay of the datastore named in the VM's path."""
+    return _enrich(vms, datastore_info, "Name", "_dk", {
+        "DatastoreAddress": F.col("Address"), "DatastoreCapacity_GB": gb("Capacity"),
+        "DatastoreFreeSpace_GB": gb("FreeSpace"), "DatastoreFreePct": F.col("FreePct"),
+        "Bay": storage_bay("Address")},
+        {"DatastoreAddress": "string", "DatastoreCapacity_GB": "bigint", "DatastoreFreeSpace_GB": "bigint",
+         "DatastoreFreePct": "int", "Bay": "string"})
+
+
+def enrich_cluster(vms: DataFrame, cluster_info: DataFrame | None) -> DataFrame:
+    """Billing function and availability flag of the VM's listed cluster."""
+    return _enrich(vms, cluster_info, "Name", "_ck", {
+        "ClusterBillingFunction": F.col("BillingFunction"), "ClusterHighAvailability": F.col("HighAvailability")},
+        {"ClusterBillingFunction": "string", "ClusterHighAvailability": "string"})
+
+
+def vm_inventory(vm_info: DataFrame, vm_disk: DataFrame | None, vm_config: DataFrame | None,
+                 datastore_info: DataFrame | None, vm_network: DataFrame | None, cluster_info: DataFrame | None,
+                 ci_inventory: DataFrame | None, as_of: dt.datetime | str | None = None) -> DataFrame:
     """The enriched VM snapshot, 53 columns, one row per VM name.
 
     Names match ignoring case and trailing spaces; the published VMName is
     trimmed only at the end, so names differing by a leading space stay two
-    rows.  Every lookup contributes one whole row per key; no match gives NULL.
+    rows.  Every lookup contributes one whole row per key; no match gives
+    NULL, and a lookup table passed as None leaves its columns NULL.
     """
     vms = (dedupe_vms(vm_info, "_vk")
            .withColumn("_dk", name_key(datastore_name("Path")))
            .withColumn("_ck", name_key("Cluster")))
-    disk = one_row_lookup(vm_disk, "VMName", "_vk", {"DiskCapacity_GB": gb("DiskCapacity")})
-    config = one_row_lookup(vm_config, "VMName", "_vk", {
-        "CPUCoresPerSocket": F.col("CoresPerSocket"), "CPUSockets": F.col("Sockets"),
-        "ToolsVersion": F.col("ToolsVersion")})
-    network = one_row_lookup(vm_network, "VMName", "_vk", {"NetworkIP": F.col("IPv4Address")})
-    lifecycle = one_row_lookup(server_items(ci_inventory), "name", "_vk", {
-        "Server_CheckedOutDate": F.col("CheckedOutDate"), "Server_HardwareStatus": F.col("HardwareStatus"),
-        "Server_CreatedDate": F.col("CreatedDate"), "Server_SupportGroup": F.col("SupportGroup")})
-    datastore = one_row_lookup(datastore_info, "Name", "_dk", {
-        "DatastoreAddress": F.col("Address"), "DatastoreCapacity_GB": gb("Capacity"),
-        "DatastoreFreeSpace_GB": gb("FreeSpace"), "DatastoreFreePct": F.col("FreePct"),
-        "Bay": storage_bay("Address")})
-    cluster = one_row_lookup(cluster_info, "Name", "_ck", {
-        "ClusterBillingFunction": F.col("BillingFunction"),
-        "ClusterHighAvailability": F.col("HighAvailability")})
-    enriched = vms
-    for lookup in (disk, config, network, lifecycle):
-        enriched = attach(enriched, lookup, "_vk")
-    enriched = attach(attach(enriched, datastore, "_dk"), cluster, "_ck")
+    vms = enrich_lifecycle(enrich_network(enrich_cpu(enrich_disk(vms, vm_disk), vm_config), vm_network), ci_inventory)
+    vms = enrich_cluster(enrich_datastore(vms, datastore_info), cluster_info)
     derived = {
         "ImportDate": import_stamp(as_of),
         "VMName": F.trim("VMName"),
@@ -85,7 +122,7 @@ def vm_inventory(vm_info: DataFrame, vm_disk: DataFrame, vm_config: DataFrame, d
         "VM_Memory_GB": gb("VM_Memory"),
         "VM_Provisioned_GB": gb("VM_Provisioned"),
     }
-    return enriched.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in VM_INVENTORY_COLUMNS])
+    return vms.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in VM_INVENTORY_COLUMNS])
 
 
 def append_inventory_slice(snapshot: DataFrame, history_path: str, slice_label: str) -> DataFrame:

@@ -75,10 +75,14 @@ def service_hierarchy_closure(services: DataFrame) -> DataFrame:
 
 
 def service_dependents_count(closure: DataFrame) -> DataFrame:
-    """Per ancestor: distinct services depending on it at any depth, and directly."""
+    """Per ancestor: distinct services depending on it at any depth, and directly.
+
+    The closure holds each (service, ancestor) pair once, so distinct
+    dependents are plain row counts, combined map-side even for a hub that
+    many services depend on.
+    """
     return (closure.groupBy(F.col("AncestorID").alias("ServiceID"))
-            .agg(F.count_distinct("ServiceID").alias("dependents"),
-                 F.count_distinct(F.when(F.col("depth") == 1, F.col("ServiceID"))).alias("direct")))
+            .agg(F.count("*").alias("dependents"), F.count_if(F.col("depth") == 1).alias("direct")))
 
 
 def run_unique_services(spark: SparkSession, source: str | None) -> DataFrame:

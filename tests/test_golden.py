@@ -155,3 +155,13 @@ def test_project_ids_and_totals(spark):
         (None, None, 0, None), ("-", None, 1, 1.0), ("P1-01", "Bisite", 8, 16.0), ("P1-01", "Monosite", 6, 12.5)]
     refs = spark.createDataFrame([("a-b-c-d-e",), ("a-b-c-d-e-f",), ("a-b-c",), (None,), ("a",), ("a-b",), ("a-b-c-d",)], "r string")
     assert [r[0] for r in refs.select(project_id("r")).collect()] == ["d-e", "d-e-f", "a-b-c", "-", None, None, None]
+
+
+def test_vm_inventory_without_lookup_tables_has_typed_null_columns(spark):
+    vm_info = table(spark, "vm_info", [{"VMName": "v1", "PowerState": "poweredOn", "HostName": "esx1.example.net"}])
+    inv = vm_inventory(vm_info, None, None, None, None, None, None, as_of="2026-07-01 00:00:00")
+    full = vm_inventory(vm_info, *[table(spark, n, []) for n in ["vm_disk", "vm_config", "datastore_info", "vm_network",
+                                                                  "cluster_info", "ci_inventory"]],
+                        as_of="2026-07-01 00:00:00")
+    assert inv.schema == full.schema
+    assert collect(inv) == collect(full)
