@@ -61,6 +61,27 @@ def services_with_offering(services: DataFrame, offerings: DataFrame, offering_i
     return services.join(offerings, services["ParentOfferingID"] == offerings[offering_id], "left")
 
 
+def dangling_service_references(services: DataFrame) -> DataFrame:
+    """Service records whose parent or child reference names no ServiceID of the table.
+
+    One row per record (repeats included) with ``missing`` listing which of
+    'child' and 'parent' dangle.  IDs compare exactly.  The known ids are one
+    row per id, so a parent referenced by very many services is a skewed key
+    only on the record side, which the adaptive skew split handles.
+    """
+    ids = services.select("ServiceID").where(F.col("ServiceID").isNotNull()).distinct()
+    parents = ids.select(F.col("ServiceID").alias("_p"), F.lit(True).alias("_p_ok"))
+    children = ids.select(F.col("ServiceID").alias("_c"), F.lit(True).alias("_c_ok"))
+    checked = (services.join(parents, services["ParentServiceRef"] == parents["_p"], "left")
+               .join(children, F.col("ChildServiceRef") == children["_c"], "left"))
+    missing = F.array_compact(F.array(
+        F.when(F.col("ChildServiceRef").isNotNull() & F.col("_c_ok").isNull(), F.lit("child")),
+        F.when(F.col("ParentServiceRef").isNotNull() & F.col("_p_ok").isNull(), F.lit("parent"))))
+    return (checked.select("ServiceID", "ServerName", "AppName", "ServiceName", "ParentServiceRef", "ChildServiceRef",
+                           missing.alias("missing"))
+            .where(F.size("missing") > 0))
+
+
 def service_edges(services: DataFrame) -> DataFrame:
     """Distinct (service, parent) references, both present, compared exactly."""
     return (services.select(F.col("ServiceID").alias("child"), F.col("ParentServiceRef").alias("parent"))
@@ -103,3 +124,7 @@ def run_service_hierarchy_closure(spark: SparkSession, source: str | None) -> Da
 
 def run_service_dependents_count(spark: SparkSession, source: str | None) -> DataFrame:
     return service_dependents_count(service_hierarchy_closure(Tables(spark, source).service_records))
+
+
+def run_dangling_service_references(spark: SparkSession, source: str | None) -> DataFrame:
+    return dangling_service_references(Tables(spark, source).service_records)
