@@ -223,12 +223,14 @@ def ci_owner_resolution(ci_inventory: DataFrame, companies: DataFrame) -> DataFr
 
 
 def approx_energy_quantiles_per_client(readings: DataFrame, ci_inventory: DataFrame, companies: DataFrame,
-                                       k: int = 2000) -> DataFrame:
+                                       k: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of per-reading energy for each client.
 
     One mergeable KLL quantile sketch is built per resource; sketches are
     joined with the owner combinations and merged per client, so the readings
-    themselves never pass the fan-out join.  ``readings`` is exact.
+    themselves never pass the fan-out join.  ``readings`` is exact.  With
+    ``k = 1000`` a sketch keeps a few thousand values at most and the rank
+    error stays well under one percent.
     """
     per = (clean_readings(readings).where(F.col("energy_kwh").isNotNull())
            .groupBy(name_key("resource_name").alias("_rk"))

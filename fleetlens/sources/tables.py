@@ -8,6 +8,8 @@ filters pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -76,8 +78,14 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     """
     schema = INVENTORY_SCHEMAS[name]
     path = table_path(root, name)
-    files = spark.read.schema(schema).parquet(path).inputFiles()
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    if _is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
+
+
+def _is_local_file(path: str) -> bool:
+    """True for a single file on the local file system; shared stores hold tables as folders."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return os.path.isfile(path.removeprefix("file://").removeprefix("file:"))
