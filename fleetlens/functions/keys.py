@@ -34,7 +34,3 @@ def others(columns: Iterable[str], *exclude: str) -> list[str]:
     dropped = set(exclude)
     return [c for c in columns if c not in dropped]
 
-
-def smallest_spelling(c: str, alias: str | None = None) -> Column:
-    """Binary-smallest spelling of a loosely compared name inside a group."""
-    return F.min(c).alias(alias or c)

@@ -6,20 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import host_short_name
+from fleetlens.operators.dedupe import distinct_rows
 from fleetlens.plans.inventory import server_items
 from fleetlens.sources.schemas import INVENTORY_SCHEMAS
 from fleetlens.sources.sinks import replace_table, shared_dir, source_tag
-from fleetlens.sources.tables import MissingColumnsError, load_table, missing_columns, stored_columns
-from fleetlens.sources.tables import Tables
-
-VALIDATION_SCHEMA = StructType([
-    StructField("table_name", StringType()), StructField("row_count", LongType()),
-    StructField("missing_columns", ArrayType(StringType())),
-])
+from fleetlens.sources.tables import MissingColumnsError, Tables, load_table, missing_columns, stored_columns
 
 
 def inventory_input_validation(spark: SparkSession, source: str | None, fail_on_missing: bool = True) -> DataFrame:
@@ -113,7 +107,7 @@ def run_vm_info_malformed_rows(spark: SparkSession, source: str | None) -> DataF
 
 
 def run_vm_info_distinct_rows(spark: SparkSession, source: str | None) -> DataFrame:
-    return Tables(spark, source).vm_info.distinct()
+    return distinct_rows(Tables(spark, source).vm_info)
 
 
 def run_duplicate_vm_names(spark: SparkSession, source: str | None) -> DataFrame:

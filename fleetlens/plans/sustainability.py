@@ -27,8 +27,6 @@ from fleetlens.sources.tables import Tables
 
 SHARED_ENVIRONMENT = "Shared"
 HOSTING_COMPANY_CODE = "HOST0"
-READING_COLUMNS = ["reading_id", "resource_name", "reading_time", "ingested_at", "energy_kwh", "carbon_kg",
-                   "unit", "source_system"]
 
 
 def hosting_company_ids(companies: DataFrame, host_code: str = HOSTING_COMPANY_CODE) -> DataFrame:
