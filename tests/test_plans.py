@@ -10,7 +10,7 @@ import pytest
 from fleetlens.plans import adapters, inventory, services
 from fleetlens.sources.tables import Tables
 from tests.conftest import tables_dir
-from tests.test_reference_sql import MODULES, job
+from fleetlens.jobs import catalogue
 
 WRITES_OR_STREAMS = {"vm_inventory", "vm_inventory_history_append", "sustainability_ingest", "vm_info_malformed_rows",
                      "readings_dedup_stream", "sustainability_mapping_stream", "client_daily_energy_stream"}
@@ -24,17 +24,12 @@ def plan_of(df) -> str:
 
 
 def all_jobs() -> list[str]:
-    import importlib
-    names = []
-    for m in MODULES:
-        mod = importlib.import_module(f"fleetlens.plans.{m}")
-        names += [n[4:] for n in dir(mod) if n.startswith("run_")]
-    return sorted(set(names) - WRITES_OR_STREAMS)
+    return sorted(set(catalogue()) - WRITES_OR_STREAMS)
 
 
 @pytest.mark.parametrize("name", all_jobs())
 def test_no_cartesian_product_or_python_rows(spark, name):
-    plan = plan_of(job(name)(spark, tables_dir("sf0.001")))
+    plan = plan_of(catalogue()[name](spark, tables_dir("sf0.001")))
     for banned in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert banned not in plan, f"{name} plans {banned}"
 

@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
 from pathlib import Path
 
 import pytest
 
+from fleetlens.jobs import catalogue
 from tests.compare import compare, duckdb_over
 from tests.conftest import tables_dir
 
 PLANS = Path(__file__).resolve().parent.parent / "fleetlens" / "plans"
-MODULES = ["clusters", "inventory", "vm_reports", "adapters", "services", "projects", "sustainability", "quality",
-           "approximate", "chargeback"]
 SQL = sorted(PLANS.glob("*.sql"))
+SCALES = ["sf0.01", "odd"]
 
 
 def job(name: str):
-    for m in [f"fleetlens.plans.{x}" for x in MODULES] + ["fleetlens.streaming.readings"]:
-        fn = getattr(importlib.import_module(m), f"run_{name}", None)
-        if fn is not None:
-            return fn
-    raise LookupError(name)
-
-
-SCALES = ["sf0.01", "odd"]
+    return catalogue()[name]
 
 
 @pytest.fixture(scope="module", params=SCALES)
