@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import hours_between
 from fleetlens.operators.dedupe import dedupe_vms
 from fleetlens.plans.inventory import hardware_items, server_items
-from fleetlens.sources.sinks import publish_view, replace_table, shared_dir, source_tag
+from fleetlens.sources.sinks import publish_view, shared_dir, source_tag
 from fleetlens.sources.tables import Tables
 
 SHARED_ENVIRONMENT = "Shared"
@@ -111,10 +112,27 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reason", reading_problem()).where(F.col("reason").isNotNull()).dropDuplicates(["reading_id"])
 
 
-def sustainability_ingest(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Writes the clean and quarantine tables (each fully replaced) and returns the stored clean table."""
-    replace_table(quarantined_readings(readings), quarantine_path)
-    return replace_table(clean_readings(readings), clean_path)
+def sustainability_ingest(readings: DataFrame, target: str) -> DataFrame:
+    """Writes the clean and the quarantine table in one pass and returns the stored clean table.
+
+    Every reading is labelled with its problem, resent copies are dropped
+    once, and the result is written partitioned by status: the clean table is
+    ``<target>/status=clean`` and the quarantine table, which adds the
+    ``reason`` column, is ``<target>/status=quarantined``.  The raw readings
+    are scanned and shuffled once for both; each run replaces both tables.
+    """
+    labelled = (readings.withColumn("reason", reading_problem()).dropDuplicates(["reading_id"])
+                .withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))))
+    labelled.write.mode("overwrite").partitionBy("status").parquet(target)
+    return stored_readings(readings.sparkSession, f"{target}/status=clean", readings.schema)
+
+
+def stored_readings(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored readings table, or an empty one when the run wrote no such rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def attributed_totals(readings: DataFrame, combos: DataFrame, by: dict[str, Column],
@@ -251,9 +269,8 @@ def run_sustainability_mapping(spark: SparkSession, source: str | None) -> DataF
 
 
 def run_sustainability_ingest(spark: SparkSession, source: str | None) -> DataFrame:
-    base = shared_dir(spark, "sustainability_ingest", source_tag(source))
-    readings = Tables(spark, source).sustainability_readings
-    return sustainability_ingest(readings, f"{base}/clean_readings", f"{base}/quarantined_readings")
+    target = shared_dir(spark, "sustainability_ingest", source_tag(source))
+    return sustainability_ingest(Tables(spark, source).sustainability_readings, target)
 
 
 def run_client_daily_energy(spark: SparkSession, source: str | None) -> DataFrame:

@@ -109,9 +109,14 @@ def test_vm_inventory_snapshot_rerun_leaves_one_copy(spark):
 
 def test_ingest_law_and_malformed_quarantine(spark):
     folder = tables_dir("odd")
-    clean = sustainability.run_sustainability_ingest(spark, folder)
+    target = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "readings")
     raw = Tables(spark, folder).sustainability_readings
-    quarantined = sustainability.quarantined_readings(raw)
+    first = sustainability.sustainability_ingest(raw, target).count()
+    clean = sustainability.sustainability_ingest(raw, target)
+    assert clean.count() == first
+    quarantined = spark.read.parquet(os.path.join(target, "status=quarantined"))
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert sorted_rows(quarantined) == sorted_rows(sustainability.quarantined_readings(raw).select(*quarantined.columns))
     ids = {r[0] for r in clean.select("reading_id").collect()}
     bad = {r[0] for r in quarantined.select("reading_id").collect()}
     assert not ids & bad
