@@ -77,6 +77,9 @@ def test_daily_energy_stream_sets_late_readings_aside(spark, arriving):
     for a, b in zip(ours, theirs):
         assert (a.Client, a.day, a.readings) == (b.Client, b.day, b.readings)
         assert a.energy_kwh == pytest.approx(b.energy_kwh)
+    side = spark.read.parquet(os.path.join(streams._paths(spark, "client_daily_energy", folder), "late"))
+    late_ids = {r[0] for r in t.sustainability_readings.where(late).select("reading_id").distinct().collect()}
+    assert side.count() == len(late_ids) == len({r[0] for r in side.select("reading_id").collect()})
 
 
 def test_replace_table_replaces(spark):
