@@ -14,7 +14,7 @@ from fleetlens.functions.text import gb
 from fleetlens.operators.dedupe import dedupe_vms
 from fleetlens.operators.lookup import attach, one_row_lookup
 from fleetlens.plans.inventory import server_items
-from fleetlens.plans.sustainability import clean_readings, server_owner_names
+from fleetlens.plans.sustainability import REPORT_COLUMNS, clean_readings, server_owner_names
 from fleetlens.plans.vm_reports import disk_totals_per_vm
 from fleetlens.sources.tables import Tables
 
@@ -74,7 +74,7 @@ def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFram
     below ``min_kwh_per_vcpu_reading``); ``retired_in_cmdb`` (its CMDB server
     item is retired although the VM still exists).
     """
-    energy = (clean_readings(readings).groupBy(name_key("resource_name").alias("_vk"))
+    energy = (clean_readings(readings, REPORT_COLUMNS).groupBy(name_key("resource_name").alias("_vk"))
               .agg(F.count("*").alias("readings"), F.sum("energy_kwh").alias("energy_kwh")))
     status = one_row_lookup(server_items(ci_inventory), "name", "_vk", {"_status": name_key("InstallStatus")})
     vms = dedupe_vms(vm_info, "_vk")

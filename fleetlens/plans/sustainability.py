@@ -102,9 +102,21 @@ def reading_problem() -> Column:
             .when(energy < 0, F.lit("negative_energy")))
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Usable readings, one per reading id (resent copies are identical, so any copy serves)."""
-    return readings.where(reading_problem().isNull()).dropDuplicates(["reading_id"])
+REPORT_COLUMNS = ["reading_id", "resource_name", "reading_time", "energy_kwh", "carbon_kg"]
+
+
+def clean_readings(readings: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable readings, one per reading id (resent copies are identical, so any copy serves).
+
+    With ``columns`` only those (and the reading id) are kept, and copies are
+    removed by a distinct over them: since copies are identical, that equals
+    one row per id, and it runs as a hash aggregation on the narrow rows
+    instead of a sort of whole readings.
+    """
+    usable = readings.where(reading_problem().isNull())
+    if columns is None:
+        return usable.dropDuplicates(["reading_id"])
+    return usable.select("reading_id", *[c for c in columns if c != "reading_id"]).distinct()
 
 
 def quarantined_readings(readings: DataFrame) -> DataFrame:
@@ -152,19 +164,19 @@ def attributed_totals(readings: DataFrame, combos: DataFrame, by: dict[str, Colu
 def client_daily_energy(readings: DataFrame, ci_inventory: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily energy and carbon per client from clean readings."""
     combos = owner_combinations(ci_inventory, companies)
-    return attributed_totals(clean_readings(readings), combos, {"day": F.to_date("reading_time")})
+    return attributed_totals(clean_readings(readings, REPORT_COLUMNS), combos, {"day": F.to_date("reading_time")})
 
 
 def client_energy_share(readings: DataFrame, ci_inventory: DataFrame, companies: DataFrame) -> DataFrame:
     """Each client's energy over the whole span and its share of all attributed energy."""
-    per = attributed_totals(clean_readings(readings), owner_combinations(ci_inventory, companies), {})
+    per = attributed_totals(clean_readings(readings, REPORT_COLUMNS), owner_combinations(ci_inventory, companies), {})
     total = per.agg(F.sum("energy_kwh")).scalar()
     return per.select("Client", "energy_kwh", F.when(total != 0, F.col("energy_kwh") / total).alias("share"))
 
 
 def client_monthly_carbon(readings: DataFrame, ci_inventory: DataFrame, companies: DataFrame) -> DataFrame:
     """Monthly carbon per client and company cluster."""
-    per = attributed_totals(clean_readings(readings), owner_combinations(ci_inventory, companies),
+    per = attributed_totals(clean_readings(readings, REPORT_COLUMNS), owner_combinations(ci_inventory, companies),
                             {"month": F.date_format("reading_time", "yyyy-MM")}, ("Client", "Cluster"))
     return per.select("Client", "Cluster", "month", "readings", "carbon_kg")
 
@@ -172,7 +184,7 @@ def client_monthly_carbon(readings: DataFrame, ci_inventory: DataFrame, companie
 def top_energy_resources_per_client(readings: DataFrame, ci_inventory: DataFrame, companies: DataFrame,
                                     n: int = 5) -> DataFrame:
     """The ``n`` most energy-consuming resources of each client (a top-n report)."""
-    per_resource = (clean_readings(readings).groupBy(name_key("resource_name").alias("_rk"))
+    per_resource = (clean_readings(readings, REPORT_COLUMNS).groupBy(name_key("resource_name").alias("_rk"))
                     .agg(F.sum("energy_kwh").alias("_e")))
     per_client = (per_resource.join(owner_combinations(ci_inventory, companies), "_rk")
                   .where(F.col("Client").isNotNull())
@@ -248,7 +260,7 @@ def approx_energy_quantiles_per_client(readings: DataFrame, ci_inventory: DataFr
     ``k = 1000`` a sketch keeps a few thousand values at most and the rank
     error stays well under one percent.
     """
-    per = (clean_readings(readings).where(F.col("energy_kwh").isNotNull())
+    per = (clean_readings(readings, REPORT_COLUMNS).where(F.col("energy_kwh").isNotNull())
            .groupBy(name_key("resource_name").alias("_rk"))
            .agg(F.kll_sketch_agg_double("energy_kwh", k).alias("_s"), F.count("*").alias("_n")))
     merged = (per.join(owner_combinations(ci_inventory, companies), "_rk", "left")
