@@ -165,3 +165,15 @@ def test_vm_inventory_without_lookup_tables_has_typed_null_columns(spark):
                         as_of="2026-07-01 00:00:00")
     assert inv.schema == full.schema
     assert collect(inv) == collect(full)
+
+
+def test_lookup_with_a_custom_order_keeps_one_whole_row(spark):
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.lookup import one_row_lookup
+    disks = table(spark, "vm_disk", [{"VMName": "v1", "Disk": "Hard disk 1", "DiskCapacity": 10},
+                                     {"VMName": "V1 ", "Disk": "Hard disk 2", "DiskCapacity": 90},
+                                     {"VMName": "v2", "Disk": "Hard disk 1", "DiskCapacity": None}])
+    biggest = one_row_lookup(disks, "VMName", "_vk", {"Disk": F.col("Disk"), "GB": F.col("DiskCapacity")},
+                             order=[F.col("DiskCapacity").desc_nulls_last()])
+    assert collect(biggest) == [("v1", "Hard disk 2", 90), ("v2", "Hard disk 1", None)]
