@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import project_id
@@ -177,3 +178,22 @@ def test_lookup_with_a_custom_order_keeps_one_whole_row(spark):
     biggest = one_row_lookup(disks, "VMName", "_vk", {"Disk": F.col("Disk"), "GB": F.col("DiskCapacity")},
                              order=[F.col("DiskCapacity").desc_nulls_last()])
     assert collect(biggest) == [("v1", "Hard disk 2", 90), ("v2", "Hard disk 1", None)]
+
+
+def test_pivot_with_too_few_slots_fails_instead_of_dropping_adapters(spark):
+    hba = table(spark, "host_hba", [{"HostName": "h1", "Device": f"vmhba{i}"} for i in range(3)])
+    assert len(host_hba_pivot(hba, slots=3).columns) == 10
+    with pytest.raises(Exception, match="more than 2 adapters"):
+        host_hba_pivot(hba, slots=2).collect()
+    with pytest.raises(ValueError, match="max_slots"):
+        host_hba_pivot(hba, max_slots=2)
+
+
+def test_cluster_summary_grain_switch(spark):
+    clusters = table(spark, "cluster_info", [{"Name": "A"}])
+    hosts = table(spark, "host_info", [{"HostCluster": "A", "HostName": "h1", "NumCPU": "4", "CpuNum": 2, "CpuCore": 2}])
+    vms = table(spark, "vm_info", [])
+    assert collect(cluster_summary(clusters, hosts, vms, grain="cluster")) == \
+        collect(cluster_summary_per_cluster(clusters, hosts, vms)) == collect(cluster_summary(clusters, hosts, vms))
+    with pytest.raises(ValueError):
+        cluster_summary(clusters, hosts, vms, grain="host")
