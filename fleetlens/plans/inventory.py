@@ -26,6 +26,26 @@ from fleetlens.sources.tables import Tables
 
 SLICE = "snapshot_slice"
 
+# The snapshot stated in DuckDB SQL over the raw tables, for checking the job;
+# {as_of} stands for the snapshot time.
+VM_INVENTORY_SQL = """\
+WITH vms AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY PowerState DESC NULLS LAST, VMName ASC NULLS LAST, TemplateFlag ASC NULLS LAST, ConfigStatus ASC NULLS LAST, ChangeVersion ASC NULLS LAST, CreateDate ASC NULLS LAST, CPUs ASC NULLS LAST, Memory ASC NULLS LAST, BootTime ASC NULLS LAST, NICs ASC NULLS LAST, MinRequiredEVC ASC NULLS LAST, PrimaryIPAddress ASC NULLS LAST, ResourcePool ASC NULLS LAST, Folder ASC NULLS LAST, Version ASC NULLS LAST, Path ASC NULLS LAST, DataCenter ASC NULLS LAST, Cluster ASC NULLS LAST, NumVirtualDisks ASC NULLS LAST, InUseFlag ASC NULLS LAST, VMMonitoring ASC NULLS LAST, Network1 ASC NULLS LAST, ObjectID ASC NULLS LAST, ConnectionState ASC NULLS LAST, GuestState ASC NULLS LAST, HostName ASC NULLS LAST, OS ASC NULLS LAST, OSTools ASC NULLS LAST, VISDKServer ASC NULLS LAST, Tag_Environment ASC NULLS LAST, Tag_Location ASC NULLS LAST, Tag_Monitoring ASC NULLS LAST, Tag_Customer ASC NULLS LAST, VM_Unshared ASC NULLS LAST, VM_Memory ASC NULLS LAST, VM_Provisioned ASC NULLS LAST) AS _rn FROM vm_info) WHERE _rn = 1),
+disk AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY Disk ASC NULLS LAST, DiskCapacity ASC NULLS LAST, Thin ASC NULLS LAST, DiskPath ASC NULLS LAST) AS _rn FROM vm_disk) WHERE _rn = 1),
+cfg AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY CoresPerSocket ASC NULLS LAST, Sockets ASC NULLS LAST, ToolsVersion ASC NULLS LAST, ToolsStatus ASC NULLS LAST) AS _rn FROM vm_config) WHERE _rn = 1),
+net AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY Adapter ASC NULLS LAST, NetworkName ASC NULLS LAST, IPv4Address ASC NULLS LAST, MacAddress ASC NULLS LAST, Connected ASC NULLS LAST) AS _rn FROM vm_network) WHERE _rn = 1),
+srv AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(name)) ORDER BY sys_id ASC NULLS LAST, ci_class ASC NULLS LAST, company ASC NULLS LAST, environment ASC NULLS LAST, display_company ASC NULLS LAST, user_company ASC NULLS LAST, InstallStatus ASC NULLS LAST, ProjectRef ASC NULLS LAST, HighAvailability ASC NULLS LAST, VM_CPUs ASC NULLS LAST, VM_Memory_GB ASC NULLS LAST, CheckedOutDate ASC NULLS LAST, HardwareStatus ASC NULLS LAST, CreatedDate ASC NULLS LAST, SupportGroup ASC NULLS LAST) AS _rn FROM (SELECT * FROM ci_inventory WHERE ci_class = 'server')) WHERE _rn = 1),
+ds AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(Name)) ORDER BY Address ASC NULLS LAST, Capacity ASC NULLS LAST, FreeSpace ASC NULLS LAST, FreePct ASC NULLS LAST, Type ASC NULLS LAST) AS _rn FROM datastore_info) WHERE _rn = 1),
+cl AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(Name)) ORDER BY BillingFunction ASC NULLS LAST, HighAvailability ASC NULLS LAST, Datacenter ASC NULLS LAST) AS _rn FROM cluster_info) WHERE _rn = 1)
+SELECT CAST('{as_of}' AS TIMESTAMP) AS ImportDate, trim(v.VMName) AS VMName, v.PowerState, v.TemplateFlag, v.ConfigStatus, v.ChangeVersion, v.CreateDate, v.CPUs, v.Memory, v.BootTime, v.NICs, v.MinRequiredEVC, v.PrimaryIPAddress, v.ResourcePool, v.Folder, v.Version, v.Path, v.DataCenter, v.Cluster, v.NumVirtualDisks, v.InUseFlag, CASE WHEN instr(v.HostName, '.') > 0 THEN upper(split_part(v.HostName, '.', 1)) END AS VMHost, v.OS, v.OSTools, v.VMMonitoring, v.Network1, v.ObjectID, v.ConnectionState, v.GuestState, CASE WHEN instr(v.VISDKServer, '.') > 0 THEN upper(split_part(v.VISDKServer, '.', 1)) END AS VISDKServer, v.Tag_Environment, v.Tag_Location, v.Tag_Monitoring, v.Tag_Customer, v.VM_Unshared // 1024 AS VM_Unshared_GB, v.VM_Memory // 1024 AS VM_Memory_GB, v.VM_Provisioned // 1024 AS VM_Provisioned_GB, disk.DiskCapacity // 1024 AS DiskCapacity_GB, cfg.CoresPerSocket AS CPUCoresPerSocket, cfg.Sockets AS CPUSockets, ds.Address AS DatastoreAddress, ds.Capacity // 1024 AS DatastoreCapacity_GB, ds.FreeSpace // 1024 AS DatastoreFreeSpace_GB, ds.FreePct AS DatastoreFreePct, substring(ds.Address, 21, 4) AS Bay, net.IPv4Address AS NetworkIP, cfg.ToolsVersion, cl.BillingFunction AS ClusterBillingFunction, cl.HighAvailability AS ClusterHighAvailability, srv.CheckedOutDate AS Server_CheckedOutDate, srv.HardwareStatus AS Server_HardwareStatus, srv.CreatedDate AS Server_CreatedDate, srv.SupportGroup AS Server_SupportGroup
+FROM vms v
+LEFT JOIN disk ON lower(rtrim(disk.VMName)) = lower(rtrim(v.VMName))
+LEFT JOIN cfg ON lower(rtrim(cfg.VMName)) = lower(rtrim(v.VMName))
+LEFT JOIN net ON lower(rtrim(net.VMName)) = lower(rtrim(v.VMName))
+LEFT JOIN srv ON lower(rtrim(srv.name)) = lower(rtrim(v.VMName))
+LEFT JOIN ds ON lower(rtrim(ds.Name)) = lower(rtrim((CASE WHEN instr(v.Path, '[') > 0 AND instr(v.Path, ']') > instr(v.Path, '[') THEN substring(v.Path, instr(v.Path, '[') + 1, instr(v.Path, ']') - instr(v.Path, '[') - 1) END)))
+LEFT JOIN cl ON lower(rtrim(cl.Name)) = lower(rtrim(v.Cluster))
+"""
+
 
 def server_items(ci_inventory: DataFrame) -> DataFrame:
     """CMDB configuration items of the server class."""

@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 
 from fleetlens.jobs import catalogue
+from fleetlens.plans import inventory
+from fleetlens.sources.tables import Tables
 from tests.compare import compare, duckdb_over
 from tests.conftest import tables_dir
 
@@ -34,3 +36,12 @@ def test_matches_reference_sql(spark, con, scale, sql_file):
     df = job(sql_file.stem)(spark, tables_dir(scale))
     problems = compare(df, con, sql_file.read_text())
     assert not problems, "\n".join(problems)
+
+
+def test_vm_inventory_matches_its_sql(spark, con, scale):
+    as_of = "2026-07-01 06:00:00"
+    t = Tables(spark, tables_dir(scale))
+    df = inventory.vm_inventory(t.vm_info, t.vm_disk, t.vm_config, t.datastore_info, t.vm_network, t.cluster_info,
+                                t.ci_inventory, as_of)
+    problems = compare(df, con, inventory.VM_INVENTORY_SQL.format(as_of=as_of))
+    assert not problems, "\n".join(problems)
