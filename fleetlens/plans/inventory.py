@@ -187,5 +187,17 @@ def run_vm_inventory_history_append(spark: SparkSession, source: str | None,
     return append_inventory_slice(_inventory(Tables(spark, source), stamp), path, label)
 
 
+def billing_view(vm_info: DataFrame, cluster_info: DataFrame) -> DataFrame:
+    """The inventory columns that billing reports read, without the lookups they do not need.
+
+    Lookups never add or remove inventory rows, so the deduplicated VMs with
+    the cluster lookup give exactly the inventory's rows for these columns.
+    """
+    vms = dedupe_vms(vm_info, "_vk").withColumn("_ck", name_key("Cluster"))
+    return enrich_cluster(vms, cluster_info).select(
+        "ClusterBillingFunction", "CPUs", gb("VM_Memory").alias("VM_Memory_GB"))
+
+
 def run_vm_inventory_by_billing_function(spark: SparkSession, source: str | None) -> DataFrame:
-    return inventory_by_billing_function(_inventory(Tables(spark, source), None))
+    t = Tables(spark, source)
+    return inventory_by_billing_function(billing_view(t.vm_info, t.cluster_info))
