@@ -8,10 +8,11 @@ integer computed by the cluster and the only value that reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
+from fleetlens.operators.numbering import DEFAULT_MAX_GROUP_ROWS, number_rows
 from fleetlens.sources.tables import Tables
 
 ATTRIBUTES = ["Device", "WorldwideName", "Status"]
@@ -23,11 +24,16 @@ def kept_adapters(host_hba: DataFrame) -> DataFrame:
     return host_hba.dropna(how="all", subset=ATTRIBUTES)
 
 
-def number_adapters(host_hba: DataFrame) -> DataFrame:
-    """Kept adapter rows with their slot number per host name as written."""
+def number_adapters(host_hba: DataFrame, largest: int | None = None,
+                    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Kept adapter rows with their slot number per host name as written.
+
+    ``largest`` passes the already measured largest adapter count; a host
+    with more than ``max_group_rows`` rows is numbered over several tasks.
+    """
     order = [F.col("Device").asc_nulls_first(), F.col("WorldwideName").asc_nulls_last(),
              F.col("Status").asc_nulls_last(), F.col("Type").asc_nulls_last()]
-    return kept_adapters(host_hba).withColumn("slot", F.row_number().over(Window.partitionBy("HostName").orderBy(*order)))
+    return number_rows(kept_adapters(host_hba), "HostName", order, "slot", max_group_rows, largest)
 
 
 def hba_slot_width(host_hba: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def host_hba_pivot(host_hba: DataFrame, slots: int | None = None, max_slots: int
         slots = int(hba_slot_width(host_hba).first()["slots"])
         if slots > max_slots:
             raise ValueError(f"a host reports {slots} adapters, above max_slots={max_slots}")
-    numbered = number_adapters(host_hba)
+    numbered = number_adapters(host_hba, largest=slots)
     if slots == 0:
         return numbered.select("HostName").limit(0)
     numbered = numbered.withColumn(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.dedupe import dedupe_vms
+from fleetlens.operators.numbering import number_rows
 from fleetlens.plans import services, sustainability
 from tests.rows import table
 
@@ -86,3 +87,16 @@ def test_closure_with_a_hub_and_a_cycle_matches_breadth_first_search(spark):
         services.service_hierarchy_closure(records)).collect()}
     assert deps["hub"] == (402, 400)
     assert services.service_hierarchy_closure(records).where(F.col("depth") < 1).count() == 0
+
+
+def test_numbering_a_hot_group_over_several_tasks_equals_the_window(spark):
+    rows = [("hot" if i % 3 == 0 else f"h{i % 40}", f"d{i % 17:02d}", i % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "host string, dev string, n int").repartition(6)
+    order = [F.col("dev").asc(), F.col("n").asc()]
+    plain = number_rows(df, "host", order, "slot")
+    split = number_rows(df, "host", order, "slot", max_group_rows=100)
+    assert split.columns == plain.columns == ["host", "dev", "n", "slot"]
+
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    hot = sorted(r.slot for r in split.where(F.col("host") == "hot").collect())
+    assert hot == list(range(1, 1001))
