@@ -202,6 +202,25 @@ def late_readings_report(readings: DataFrame, late_hours: float = 24.0) -> DataF
         F.max(delay).alias("max_delay_hours"))
 
 
+def resource_reading_gaps(readings: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Collector coverage per resource over its clean readings.
+
+    Between the first and the last day with a reading: days with readings,
+    days without any (missing), and days with fewer than ``hours_per_day``
+    distinct reading hours (partial).  Resources compare ignoring case and
+    trailing spaces and show their smallest spelling.
+    """
+    per_day = (clean_readings(readings, REPORT_COLUMNS)
+               .groupBy(name_key("resource_name").alias("_rk"), F.to_date("reading_time").alias("_day"))
+               .agg(F.min("resource_name").alias("_name"), F.count_distinct(F.hour("reading_time")).alias("_hours")))
+    per_resource = per_day.groupBy("_rk").agg(
+        F.min("_name").alias("resource_name"), F.min("_day").alias("first_day"), F.max("_day").alias("last_day"),
+        F.count("*").alias("days_reporting"), F.count_if(F.col("_hours") < hours_per_day).alias("partial_days"))
+    missing = (F.datediff("last_day", "first_day") + 1 - F.col("days_reporting")).cast("bigint")
+    return per_resource.select("resource_name", "first_day", "last_day", "days_reporting",
+                               missing.alias("missing_days"), "partial_days")
+
+
 def sustainability_unmapped_resources(readings: DataFrame, ci_inventory: DataFrame) -> DataFrame:
     """Resources matching no CMDB item of either class, with their readings and energy."""
     names = ci_inventory.select(name_key("name").alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
@@ -305,6 +324,10 @@ def run_late_readings_report(spark: SparkSession, source: str | None) -> DataFra
     return late_readings_report(Tables(spark, source).sustainability_readings)
 
 
+def run_resource_reading_gaps(spark: SparkSession, source: str | None) -> DataFrame:
+    return resource_reading_gaps(Tables(spark, source).sustainability_readings)
+
+
 def run_sustainability_unmapped_resources(spark: SparkSession, source: str | None) -> DataFrame:
     t = Tables(spark, source)
     return sustainability_unmapped_resources(t.sustainability_readings, t.ci_inventory)
