@@ -31,6 +31,23 @@ def stored_columns(spark: SparkSession, root: str | None, name: str) -> list[str
     return spark.read.parquet(table_path(root, name)).columns
 
 
+_KNOWN_COLUMNS: dict[tuple, list[str]] = {}
+
+
+def _cached_columns(spark: SparkSession, root: str | None, name: str) -> list[str]:
+    """:func:`stored_columns`, remembered per application (and per modification time for local files).
+
+    Reading the footers costs a small Spark job; jobs that load the same
+    tables again in one application reuse the answer.
+    """
+    path = table_path(root, name) if root is not None else name
+    stamp = os.path.getmtime(path) if root is not None and _is_local(path) and os.path.exists(path) else None
+    key = (spark.sparkContext.applicationId, path, stamp)
+    if key not in _KNOWN_COLUMNS:
+        _KNOWN_COLUMNS[key] = stored_columns(spark, root, name)
+    return _KNOWN_COLUMNS[key]
+
+
 def missing_columns(present: list[str], schema: StructType) -> list[str]:
     """Declared columns absent from ``present``, compared ignoring case, sorted."""
     have = {c.lower() for c in present}
@@ -46,7 +63,7 @@ def load_table(spark: SparkSession, root: str | None, name: str, check: bool = T
     """
     schema = INVENTORY_SCHEMAS[name]
     if check:
-        missing = missing_columns(stored_columns(spark, root, name), schema)
+        missing = missing_columns(_cached_columns(spark, root, name), schema)
         if missing:
             raise MissingColumnsError(f"table {name} lacks required columns {missing}")
     if root is None:
@@ -84,8 +101,10 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.parquet(path)
 
 
+def _is_local(path: str) -> bool:
+    return "://" not in path or path.startswith("file:")
+
+
 def _is_local_file(path: str) -> bool:
     """True for a single file on the local file system; shared stores hold tables as folders."""
-    if "://" in path and not path.startswith("file:"):
-        return False
-    return os.path.isfile(path.removeprefix("file://").removeprefix("file:"))
+    return _is_local(path) and os.path.isfile(path.removeprefix("file://").removeprefix("file:"))
