@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
@@ -26,8 +27,18 @@ RECOMMENDED = {
 }
 
 
-def configure(builder: SparkSession.Builder, overrides: dict[str, str] | None = None) -> SparkSession.Builder:
-    """Adds the recommended settings (and ``overrides``) to ``builder``."""
-    for key, value in {**RECOMMENDED, **(overrides or {})}.items():
+def configure(builder: SparkSession.Builder, overrides: dict[str, str] | None = None,
+              cluster_cores: int | None = None) -> SparkSession.Builder:
+    """Adds the recommended settings (and ``overrides``) to ``builder``.
+
+    With ``cluster_cores`` shuffles start from three partitions per core, and
+    adaptive execution merges them down to the advisory partition size, so
+    a partition stays near 128 MB whether a stage moves megabytes or terabytes.
+    """
+    settings = dict(RECOMMENDED)
+    if cluster_cores:
+        settings["spark.sql.shuffle.partitions"] = str(3 * cluster_cores)
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(3 * cluster_cores)
+    for key, value in {**settings, **(overrides or {})}.items():
         builder = builder.config(key, value)
     return builder
