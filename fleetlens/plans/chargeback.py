@@ -66,12 +66,14 @@ def cost_allocation_by_client(vm_info: DataFrame, ci_inventory: DataFrame, compa
 
 
 def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFrame, readings: DataFrame,
-                  min_kwh_per_vcpu_reading: float = 0.01) -> DataFrame:
+                  low_energy_quantile: float = 0.1, min_kwh_per_vcpu_reading: float | None = None) -> DataFrame:
     """Deduplicated VMs that look under-used, with the reasons, as consolidation candidates.
 
     Reasons: ``powered_off``; ``no_readings`` (powered on, but no energy
-    reading names the VM); ``low_energy`` (average energy per reading and vCPU
-    below ``min_kwh_per_vcpu_reading``); ``retired_in_cmdb`` (its CMDB server
+    reading names the VM); ``low_energy`` (powered on, with an average energy
+    per reading and vCPU below a threshold: ``min_kwh_per_vcpu_reading`` if
+    given, else the fleet's ``low_energy_quantile``, computed by Spark as one
+    approximate percentile over the VMs); ``retired_in_cmdb`` (its CMDB server
     item is retired although the VM still exists).
     """
     energy = (clean_readings(readings, REPORT_COLUMNS).groupBy(name_key("resource_name").alias("_vk"))
@@ -80,19 +82,23 @@ def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFram
     vms = dedupe_vms(vm_info, "_vk")
     for side in (energy, status, disk_totals_per_vm(vm_disk)):
         vms = attach(vms, side, "_vk")
-    per_vcpu = F.col("energy_kwh") / F.col("readings") / F.col("CPUs")
+    per_vcpu = F.when(F.col("CPUs") > 0, F.col("energy_kwh") / F.col("readings") / F.col("CPUs"))
     on = F.col("PowerState") == "poweredOn"
+    vms = vms.withColumn("kwh_per_vcpu_reading", per_vcpu)
+    if min_kwh_per_vcpu_reading is None:
+        threshold = vms.where(on).agg(F.percentile_approx("kwh_per_vcpu_reading", low_energy_quantile)).scalar()
+    else:
+        threshold = F.lit(min_kwh_per_vcpu_reading)
     checks = [
         (F.col("PowerState") == "poweredOff", "powered_off"),
         (on & F.col("readings").isNull(), "no_readings"),
-        (on & (F.col("CPUs") > 0) & (per_vcpu < min_kwh_per_vcpu_reading), "low_energy"),
+        (on & (F.col("kwh_per_vcpu_reading") < threshold), "low_energy"),
         (F.col("_status") == "retired", "retired_in_cmdb"),
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(label)) for c, label in checks]))
     return (vms.select("VMName", "Cluster", "PowerState", "CPUs", gb("VM_Memory").alias("memory_gb"),
                        gb(F.coalesce("_disk", F.lit(0))).alias("disk_gb"),
-                       F.coalesce("readings", F.lit(0)).alias("readings"), "energy_kwh",
-                       F.when(F.col("CPUs") > 0, per_vcpu).alias("kwh_per_vcpu_reading"),
+                       F.coalesce("readings", F.lit(0)).alias("readings"), "energy_kwh", "kwh_per_vcpu_reading",
                        reasons.alias("reasons"))
             .where(F.size("reasons") > 0))
 

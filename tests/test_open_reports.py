@@ -69,3 +69,15 @@ def test_fan_out_factor_explains_the_mapping_size(spark, t):
     raw = t.sustainability_readings.count()
     extra = sustainability.sustainability_fanout_resources(t.sustainability_readings, t.ci_inventory, t.company_master)
     assert mapped - raw == extra.agg(F.sum(F.col("mapped_rows") - F.col("readings"))).first()[0]
+
+
+def test_low_energy_flags_the_fleet_low_tail(spark, t):
+    out = chargeback.underused_vms(t.vm_info, t.vm_disk, t.ci_inventory, t.sustainability_readings)
+    low = out.where(F.array_contains("reasons", "low_energy"))
+    running = out.where(F.col("PowerState") == "poweredOn")
+    assert low.count() > 0
+    assert low.where(F.col("PowerState") != "poweredOn").count() == 0
+    fixed = chargeback.underused_vms(t.vm_info, t.vm_disk, t.ci_inventory, t.sustainability_readings,
+                                     min_kwh_per_vcpu_reading=0.0)
+    assert fixed.where(F.array_contains("reasons", "low_energy")).count() == 0
+    assert running.count() >= low.count()
