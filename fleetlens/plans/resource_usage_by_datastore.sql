@@ -1,4 +1,26 @@
-WITH vms AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY PowerState DESC NULLS LAST, VMName ASC NULLS LAST, TemplateFlag ASC NULLS LAST, ConfigStatus ASC NULLS LAST, ChangeVersion ASC NULLS LAST, CreateDate ASC NULLS LAST, CPUs ASC NULLS LAST, Memory ASC NULLS LAST, BootTime ASC NULLS LAST, NICs ASC NULLS LAST, MinRequiredEVC ASC NULLS LAST, PrimaryIPAddress ASC NULLS LAST, ResourcePool ASC NULLS LAST, Folder ASC NULLS LAST, Version ASC NULLS LAST, Path ASC NULLS LAST, DataCenter ASC NULLS LAST, Cluster ASC NULLS LAST, NumVirtualDisks ASC NULLS LAST, InUseFlag ASC NULLS LAST, VMMonitoring ASC NULLS LAST, Network1 ASC NULLS LAST, ObjectID ASC NULLS LAST, ConnectionState ASC NULLS LAST, GuestState ASC NULLS LAST, HostName ASC NULLS LAST, OS ASC NULLS LAST, OSTools ASC NULLS LAST, VISDKServer ASC NULLS LAST, Tag_Environment ASC NULLS LAST, Tag_Location ASC NULLS LAST, Tag_Monitoring ASC NULLS LAST, Tag_Customer ASC NULLS LAST, VM_Unshared ASC NULLS LAST, VM_Memory ASC NULLS LAST, VM_Provisioned ASC NULLS LAST) AS _rn FROM vm_info) WHERE _rn = 1),
+WITH vms AS (SELECT * EXCLUDE (_rn) FROM (SELECT *,
+    row_number() OVER (PARTITION BY lower(rtrim(VMName)) ORDER BY PowerState DESC NULLS LAST,
+    VMName ASC NULLS LAST, TemplateFlag ASC NULLS LAST, ConfigStatus ASC NULLS LAST,
+    ChangeVersion ASC NULLS LAST, CreateDate ASC NULLS LAST, CPUs ASC NULLS LAST, Memory ASC NULLS LAST,
+    BootTime ASC NULLS LAST, NICs ASC NULLS LAST, MinRequiredEVC ASC NULLS LAST,
+    PrimaryIPAddress ASC NULLS LAST, ResourcePool ASC NULLS LAST, Folder ASC NULLS LAST,
+    Version ASC NULLS LAST, Path ASC NULLS LAST, DataCenter ASC NULLS LAST, Cluster ASC NULLS LAST,
+    NumVirtualDisks ASC NULLS LAST, InUseFlag ASC NULLS LAST, VMMonitoring ASC NULLS LAST,
+    Network1 ASC NULLS LAST, ObjectID ASC NULLS LAST, ConnectionState ASC NULLS LAST,
+    GuestState ASC NULLS LAST, HostName ASC NULLS LAST, OS ASC NULLS LAST, OSTools ASC NULLS LAST,
+    VISDKServer ASC NULLS LAST, Tag_Environment ASC NULLS LAST, Tag_Location ASC NULLS LAST,
+    Tag_Monitoring ASC NULLS LAST, Tag_Customer ASC NULLS LAST, VM_Unshared ASC NULLS LAST,
+    VM_Memory ASC NULLS LAST, VM_Provisioned ASC NULLS LAST) AS _rn FROM vm_info) WHERE _rn = 1),
 d AS (SELECT lower(rtrim(VMName)) AS vk, sum(DiskCapacity) AS disk FROM vm_disk GROUP BY 1),
-ds AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY lower(rtrim(Name)) ORDER BY Address ASC NULLS LAST, Capacity ASC NULLS LAST, FreeSpace ASC NULLS LAST, FreePct ASC NULLS LAST, Type ASC NULLS LAST) AS _rn FROM datastore_info) WHERE _rn = 1)
-SELECT (CASE WHEN instr(v.Path, '[') > 0 AND instr(v.Path, ']') > instr(v.Path, '[') THEN substring(v.Path, instr(v.Path, '[') + 1, instr(v.Path, ']') - instr(v.Path, '[') - 1) END) AS datastore, count(*) AS vm_count, sum(v.VM_Provisioned) / CAST(1024 AS DOUBLE) AS total_provisioned_gb, sum(coalesce(d.disk, 0)) / CAST(1024 AS DOUBLE) AS total_disk_gb, any_value(ds.Capacity) / CAST(1024 AS DOUBLE) AS capacity_gb, any_value(ds.FreeSpace) / CAST(1024 AS DOUBLE) AS free_gb FROM vms v LEFT JOIN d ON d.vk = lower(rtrim(v.VMName)) LEFT JOIN ds ON lower(rtrim(ds.Name)) = lower(rtrim((CASE WHEN instr(v.Path, '[') > 0 AND instr(v.Path, ']') > instr(v.Path, '[') THEN substring(v.Path, instr(v.Path, '[') + 1, instr(v.Path, ']') - instr(v.Path, '[') - 1) END))) GROUP BY 1
+ds AS (SELECT * EXCLUDE (_rn) FROM (SELECT *,
+    row_number() OVER (PARTITION BY lower(rtrim(Name)) ORDER BY Address ASC NULLS LAST,
+    Capacity ASC NULLS LAST, FreeSpace ASC NULLS LAST, FreePct ASC NULLS LAST,
+    Type ASC NULLS LAST) AS _rn FROM datastore_info) WHERE _rn = 1)
+SELECT (CASE WHEN instr(v.Path, '[') > 0 AND instr(v.Path, ']') > instr(v.Path, '[') THEN substring(v.Path,
+    instr(v.Path, '[') + 1, instr(v.Path, ']') - instr(v.Path, '[') - 1) END) AS datastore,
+    count(*) AS vm_count, sum(v.VM_Provisioned) / CAST(1024 AS DOUBLE) AS total_provisioned_gb,
+    sum(coalesce(d.disk, 0)) / CAST(1024 AS DOUBLE) AS total_disk_gb,
+    any_value(ds.Capacity) / CAST(1024 AS DOUBLE) AS capacity_gb,
+    any_value(ds.FreeSpace) / CAST(1024 AS DOUBLE) AS free_gb FROM vms v LEFT JOIN d ON d.vk = lower(rtrim(v.VMName)) LEFT JOIN ds ON lower(rtrim(ds.Name)) = lower(rtrim((CASE WHEN instr(v.Path,
+    '[') > 0 AND instr(v.Path, ']') > instr(v.Path, '[') THEN substring(v.Path, instr(v.Path, '[') + 1,
+    instr(v.Path, ']') - instr(v.Path, '[') - 1) END))) GROUP BY 1
