@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import project_id
 from fleetlens.operators.lookup import one_row_lookup
 from fleetlens.plans.adapters import hba_attribute_rows, host_hba_pivot
+from fleetlens.plans.chargeback import cost_allocation_by_client
 from fleetlens.plans.clusters import cluster_summary, cluster_summary_per_cluster
 from fleetlens.plans.inventory import vm_inventory
 from fleetlens.plans.projects import project_resources
@@ -197,3 +198,20 @@ def test_cluster_summary_grain_switch(spark):
         collect(cluster_summary_per_cluster(clusters, hosts, vms)) == collect(cluster_summary(clusters, hosts, vms))
     with pytest.raises(ValueError):
         cluster_summary(clusters, hosts, vms, grain="host")
+
+
+def test_cost_allocation_splits_a_vm_between_companies_sharing_a_name(spark):
+    vms = table(spark, "vm_info", [
+        {"VMName": "v1", "PowerState": "poweredOn", "CPUs": 2, "VM_Memory": 4096, "VM_Provisioned": 0, "Cluster": "c1"},
+        {"VMName": "v2", "PowerState": "poweredOn", "CPUs": 4, "VM_Memory": 0, "VM_Provisioned": 0, "Cluster": "c2"},
+        {"VMName": "v3", "PowerState": "poweredOff", "CPUs": 1, "VM_Memory": 0, "VM_Provisioned": 0, "Cluster": "c1"}])
+    companies = table(spark, "company_master", [{"sys_id": "a", "name": "Acme"}, {"sys_id": "b", "name": "ACME "},
+                                                {"sys_id": "c", "name": "Beta"}])
+    ci = table(spark, "ci_inventory", [
+        {"sys_id": "1", "ci_class": "server", "name": "v1", "display_company": "acme"},
+        {"sys_id": "2", "ci_class": "server", "name": "V2", "display_company": "Beta"}])
+    clusters = table(spark, "cluster_info", [{"Name": "c1", "HighAvailability": "1"}, {"Name": "c2", "HighAvailability": "0"}])
+    rates = {"vcpu": 10.0, "memory_gb": 1.0, "provisioned_gb": 0.0}
+    got = {r.Client: (r.vms_allocated, r.cost) for r in
+           cost_allocation_by_client(vms, ci, companies, clusters, rates, dual_site_factor=2.0).collect()}
+    assert got == {"Acme": (0.5, 24.0), "ACME ": (0.5, 24.0), "Beta": (1.0, 40.0), None: (1.0, 20.0)}

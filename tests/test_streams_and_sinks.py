@@ -69,6 +69,7 @@ def test_daily_energy_stream_sets_late_readings_aside(spark, arriving):
     late = F.timestamp_diff("MICROSECOND", "reading_time", "ingested_at") > 48 * 3_600_000_000
     on_time = t.sustainability_readings.where(~late)
     batch = sustainability.client_daily_energy(on_time, t.ci_inventory, t.company_master)
+
     def key(r):
         return (r.Client or "", r.day)
 
