@@ -156,6 +156,31 @@ def append_inventory_slice(snapshot: DataFrame, history_path: str, slice_label:
     return stored.where(F.col(SLICE) == slice_label).drop(SLICE)
 
 
+def inventory_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """VMs added, removed or changed between two inventory snapshots (for example two history slices).
+
+    A VM is identified by its name (ignoring case and trailing spaces) and its
+    ObjectID, so a VM registered again under a new id counts as removed and
+    added.  ``changed_columns`` lists, in snapshot order, the columns whose
+    values differ (NULL equal to NULL); ImportDate is not compared.
+    """
+    compared = [c for c in VM_INVENTORY_COLUMNS if c not in ("ImportDate", "VMName", "ObjectID")]
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.select(name_key("VMName").alias("_k"), F.col("ObjectID").alias("_id"),
+                         F.struct(*["VMName", *compared]).alias(tag))
+
+    both = side(previous, "_old").join(side(current, "_new"), ["_k", "_id"], "full")
+    diffs = F.array_compact(F.array(*[F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c))
+                                      for c in compared]))
+    change = (F.when(F.col("_old").isNull(), F.lit("added")).when(F.col("_new").isNull(), F.lit("removed"))
+              .when(F.size(diffs) > 0, F.lit("changed")))
+    return (both.select(F.coalesce("_new.VMName", "_old.VMName").alias("VMName"), F.col("_id").alias("ObjectID"),
+                        change.alias("change"),
+                        F.when(change == "changed", diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .where(F.col("change").isNotNull()))
+
+
 def inventory_by_billing_function(inventory: DataFrame) -> DataFrame:
     """VM count, vCPUs and memory of the inventory per cluster billing function."""
     return inventory.groupBy("ClusterBillingFunction").agg(

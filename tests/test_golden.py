@@ -12,7 +12,7 @@ from fleetlens.operators.lookup import one_row_lookup
 from fleetlens.plans.adapters import hba_attribute_rows, host_hba_pivot
 from fleetlens.plans.chargeback import cost_allocation_by_client
 from fleetlens.plans.clusters import cluster_summary, cluster_summary_per_cluster
-from fleetlens.plans.inventory import vm_inventory
+from fleetlens.plans.inventory import inventory_changes, vm_inventory
 from fleetlens.plans.projects import project_resources
 from fleetlens.plans.services import unique_services
 from fleetlens.plans.sustainability import sustainability_mapping
@@ -215,3 +215,18 @@ def test_cost_allocation_splits_a_vm_between_companies_sharing_a_name(spark):
     got = {r.Client: (r.vms_allocated, r.cost) for r in
            cost_allocation_by_client(vms, ci, companies, clusters, rates, dual_site_factor=2.0).collect()}
     assert got == {"Acme": (0.5, 24.0), "ACME ": (0.5, 24.0), "Beta": (1.0, 40.0), None: (1.0, 20.0)}
+
+
+def test_inventory_changes_between_two_snapshots(spark):
+    def snapshot(rows, stamp):
+        vm_info = table(spark, "vm_info", rows)
+        return vm_inventory(vm_info, None, None, None, None, None, None, as_of=stamp)
+
+    before = snapshot([{"VMName": "v1", "ObjectID": "vm-1", "CPUs": 2, "PowerState": "poweredOn"},
+                       {"VMName": "v2", "ObjectID": "vm-2", "CPUs": 4, "PowerState": "poweredOn"},
+                       {"VMName": "v3", "ObjectID": "vm-3", "CPUs": 1}], "2026-01-01 00:00:00")
+    after = snapshot([{"VMName": "V1 ", "ObjectID": "vm-1", "CPUs": 2, "PowerState": "poweredOn"},
+                      {"VMName": "v2", "ObjectID": "vm-2", "CPUs": 8, "PowerState": "poweredOff"},
+                      {"VMName": "v4", "ObjectID": "vm-4", "CPUs": 1}], "2026-02-01 00:00:00")
+    got = {r.ObjectID: (r.change, r.changed_columns) for r in inventory_changes(before, after).collect()}
+    assert got == {"vm-2": ("changed", ["PowerState", "CPUs"]), "vm-3": ("removed", []), "vm-4": ("added", [])}
