@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from fleetlens.plans import adapters, inventory, services
+from fleetlens.plans import adapters, inventory, projects, services
 from fleetlens.sources.tables import Tables
 from tests.conftest import tables_dir
 from fleetlens.jobs import catalogue
@@ -57,3 +57,12 @@ def test_inventory_vm_side_shuffles_once_for_name_lookups(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(_vk") == 5
+
+
+def test_filters_and_columns_reach_the_scan(spark):
+    plan = plan_of(projects.project_resources(Tables(spark, tables_dir("sf0.001")).ci_inventory))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
+    assert "EqualTo(ci_class,server)" in scan
+    read = scan[scan.index("ReadSchema:"):]
+    for unused in ["display_company", "user_company", "CheckedOutDate", "SupportGroup"]:
+        assert unused not in read
