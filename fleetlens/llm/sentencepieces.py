@@ -31,7 +31,8 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 400_000
-WORDS_AT_ONCE = 20_000
+TEXT_WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 10_000
 
 
 def _hashes(codes: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -50,13 +51,13 @@ class Vocabulary:
     """The pieces of a model in the form that the search needs; small enough to go with a task."""
 
     def __init__(self, pieces: list[str], scores: list[float], normal: list[bool], byte_ids: list[int] | None,
-                 unknown_id: int = 0, merges: bool = True, dummy_prefix: bool = True):
+                 unknown_id: int = 0, merges: bool = True):
         ids = [i for i, ok in enumerate(normal) if ok and pieces[i]]
         self.pieces, self.normal, self.byte_ids, self.unknown_id = pieces, normal, byte_ids, unknown_id
-        self.merges, self.dummy_prefix, self.scores = merges, dummy_prefix, np.array(scores)
+        self.merges, self.scores = merges, np.array(scores)
         self.longest = max((len(pieces[i]) for i in ids), default=1)
-        if any(SPACE in pieces[i].lstrip(SPACE) for i in ids):
-            raise ValueError("pieces that span words are not supported")
+        if any(SPACE in pieces[i].lstrip(SPACE) or "\n" in pieces[i] for i in ids):
+            raise ValueError("pieces that span words or lines are not supported")
         self.keys, self.key_ids = [], []
         for n in range(1, self.longest + 1):
             of_length = [i for i in ids if len(pieces[i]) == n]
@@ -64,11 +65,10 @@ class Vocabulary:
             order = np.argsort(keys)
             self.keys.append(keys[order])
             self.key_ids.append(np.array(of_length, dtype=np.int64)[order])
-        alone = "" if any("\n" in pieces[i] for i in ids) else "\n"
         # Space pieces of equal score are merged from the left, so a long run starts with its longest pieces.
         runs = {len(pieces[i]): scores[i] for i in ids if len(pieces[i]) > 1 and not pieces[i].strip(SPACE)}
         cut = f"{SPACE}{{{max(runs)}}}(?={SPACE})|" if merges and len(set(runs.values())) == 1 else ""
-        self.word = re.compile(f"{cut}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|\n")
+        self.word = re.compile(f"{cut}{SPACE}*[^{SPACE}\n]+|\n[^{SPACE}\n]*|{SPACE}+")
         if merges:
             self._derive(ids)
 
@@ -80,12 +80,12 @@ class Vocabulary:
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
         kinds = [p.type for p in proto.pieces]
-        if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces or 4 in kinds:
-            raise ValueError("models that rewrite texts or hold user-defined pieces are not supported")
+        if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces \
+                or not proto.normalizer_spec.add_dummy_prefix or 4 in kinds:
+            raise ValueError("models that rewrite texts, add no leading space or hold user-defined pieces are not supported")
         by_byte = [i for i, k in enumerate(kinds) if k == 6]
         return cls([p.piece for p in proto.pieces], [p.score for p in proto.pieces], [k == 1 for k in kinds],
-                   by_byte if len(by_byte) == 256 else None, kinds.index(2), proto.trainer_spec.model_type == 2,
-                   proto.normalizer_spec.add_dummy_prefix)
+                   by_byte if len(by_byte) == 256 else None, kinds.index(2), proto.trainer_spec.model_type == 2)
 
     def _derive(self, ids: list[int]) -> None:
         """For each piece, which parts stand at its two ends while it is merged, and during which time.
@@ -175,37 +175,72 @@ class Vocabulary:
             best[at, end], last[at, end], back[at, end] = total, piece, n
             missing = np.flatnonzero((found[0][:, end - 1] < 0) & (best[:, end] == -np.inf))
             best[missing, end], last[missing, end], back[missing, end] = best[missing, end - 1] + floor * (not self.merges), -1, 1
-        return [self._trace(word, last[i], back[i]) for i, word in enumerate(words)]
-
-    def _trace(self, word: str, last: np.ndarray, back: np.ndarray) -> bytes:
-        ids: list[int] = []
-        end, last, back = len(word), last.tolist(), back.tolist()
-        while end:
-            if last[end] >= 0:
-                ids.append(last[end])
+        return self._traced(words, last, back)
+
+    def _traced(self, words: list[str], last: np.ndarray, back: np.ndarray) -> list[bytes]:
+        """Follows the back pointers of all words at once, from the end."""
+        row, end, steps = np.arange(len(words)), np.full(len(words), back.shape[1] - 1), []
+        while (end > 0).any():
+            steps.append(np.where(end > 0, last[row, end], -2))
+            end = end - np.where(end > 0, back[row, end], 0)
+        ids = np.stack(steps[::-1], axis=1).astype("<i4")
+        sizes = (ids != -2).sum(axis=1)
+        out = [ids[i, -n:].tobytes() for i, n in enumerate(sizes.tolist())]
+        for i in np.flatnonzero((ids == -1).any(axis=1)):
+            out[i] = self._spelled(words[i], ids[i, -sizes[i]:].tolist())
+        return out
+
+    def _spelled(self, word: str, ids: list[int]) -> bytes:
+        """Fills in characters of no piece: their bytes, or one unknown piece for a run of them."""
+        full: list[int] = []
+        at = 0
+        for piece in ids:
+            if piece >= 0:
+                full.append(piece)
             elif self.byte_ids:
-                ids += [self.byte_ids[b] for b in reversed(word[end - 1].encode())]
-            elif not ids or ids[-1] != self.unknown_id:
-                ids.append(self.unknown_id)
-            end -= back[end]
-        return np.array(ids[::-1], dtype="<i4").tobytes()
+                full += [self.byte_ids[b] for b in word[at].encode()]
+            elif not full or full[-1] != self.unknown_id:
+                full.append(self.unknown_id)
+            at += len(self.pieces[piece]) if piece >= 0 else 1
+        return np.array(full, dtype="<i4").tobytes()
+
+    def words_of(self, text: str | None) -> list[str]:
+        """The words of a text: with a line break in front if one precedes, else without the one space that does."""
+        if not text:
+            return []
+        if text[0] == " " or "  " in text or " \n" in text or SPACE in text:
+            found = self.word.findall(SPACE + text.replace(" ", SPACE))
+            return [w[1:] if w[0] == SPACE and w[1:2] not in ("", SPACE) else w for w in found]
+        return text.replace("\n", " \n").split(" ")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Piece ids of each word, as bytes of 32-bit integers."""
         by_length: dict[int, list[str]] = {}
-        for word in words:
-            by_length.setdefault(len(word), []).append(word)
+        marked = {word: word if word[:1] in ("\n", SPACE) else SPACE + word for word in words}
+        for word, surface in marked.items():
+            by_length.setdefault(len(surface), []).append(word)
         return {word: ids for group in by_length.values() for k in range(0, len(group), WORDS_AT_ONCE)
-                for word, ids in zip(group[k:k + WORDS_AT_ONCE], self._search(group[k:k + WORDS_AT_ONCE]))}
+                for word, ids in zip(group[k:k + WORDS_AT_ONCE], self._search([marked[w] for w in group[k:k + WORDS_AT_ONCE]]))}
 
     def encode(self, texts: Iterable[str | None], cache: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Piece ids of each whole text; none for an empty text or NULL."""
-        cache = {} if cache is None else cache
-        marked = [((" " if self.dummy_prefix else "") + t).replace(" ", SPACE) if t else "" for t in texts]
-        new: set[str] = set()
-        for text in marked:
-            new.update(w for w in set(self.word.findall(text)) if w not in cache)
-        cache.update(self.encode_words(new))
-        return [np.frombuffer(b"".join(map(cache.__getitem__, self.word.findall(text))), dtype="<i4") for text in marked]
+        cache, out, waiting, size = {} if cache is None else cache, [], [], 0
+
+        def finish() -> None:
+            cache.update(self.encode_words({w for words in waiting for w in words if w not in cache}))
+            out.extend(np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype="<i4") for words in waiting)
+            waiting.clear()
+            if len(cache) > CACHED_WORDS:
+                cache.clear()
+
+        for text in texts:
+            waiting.append(self.words_of(text))
+            size += len(waiting[-1])
+            if size > TEXT_WORDS_AT_ONCE:
+                finish()
+                size = 0
+        finish()
+        return out
 
     def decode(self, ids: np.ndarray | None) -> str | None:
         """The text of a sequence of piece ids; NULL stays NULL."""
@@ -216,7 +251,7 @@ class Vocabulary:
             for value, i in enumerate(self.byte_ids or []):
                 self.bytes_of[i] = bytes([value])
         text = b"".join(map(self.bytes_of.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")
-        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+        return text.removeprefix(" ")
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -231,10 +266,7 @@ def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        ids = pd.Series(vocabulary.encode(texts, cache), dtype=object)
-        if len(cache) > CACHED_WORDS:
-            cache.clear()
-        return ids
+        return pd.Series(vocabulary.encode(texts, cache), dtype=object)
 
     return encode(text)
 

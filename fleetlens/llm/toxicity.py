@@ -28,7 +28,7 @@ from fleetlens.llm.storage import corpus_table
 
 WORD = re.compile(r"\w+")
 BUCKETS = 1 << 18
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 2000
 THRESHOLD = 0.7
 CACHED_WORDS = 400_000
 NEUTRAL_WORDS = 20
@@ -115,9 +115,10 @@ def train(texts: list[str | None], toxic: np.ndarray, dimensions: int = 4, epoch
     if not vocabulary or toxic.min() == toxic.max():
         share = float(np.clip(toxic.mean() if len(toxic) else 0.5, 1e-3, 1 - 1e-3))
         return SubwordClassifier(bias=float(np.log(share / (1 - share))))
-    pairs = np.array([(i, vocabulary[w], n / (bag.total() + NEUTRAL_WORDS))
-                      for i, bag in enumerate(bags) for w, n in bag.items() if w in vocabulary])
-    in_texts = _WeightedSum(pairs[:, 0].astype(int), pairs[:, 1].astype(int), pairs[:, 2], len(texts), len(vocabulary))
+    pairs = np.fromiter(((i, vocabulary[w], n / (bag.total() + NEUTRAL_WORDS))
+                         for i, bag in enumerate(bags) for w, n in bag.items() if w in vocabulary), dtype="i4,i4,f4")
+    del bags, seen
+    in_texts = _WeightedSum(pairs["f0"], pairs["f1"], pairs["f2"], len(texts), len(vocabulary))
     grams = [subwords(w) for w in vocabulary]
     sizes = np.array([len(g) for g in grams])
     in_words = _WeightedSum(np.repeat(np.arange(len(grams)), sizes), np.concatenate(grams), np.repeat(1 / sizes, sizes),
