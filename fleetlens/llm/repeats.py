@@ -10,14 +10,15 @@ equal strings always lie in phrases with the same smallest hash.
 Phrases decide most strings without looking into them: a smallest hash seen
 once means that nothing repeats, and phrases equal as a whole repeat entirely.
 Only phrases that agree in their smallest hash but differ elsewhere, at the
-edges of repeated passages, are opened, and their strings are counted one by
-one.  All counts are ordinary aggregations that combine before the shuffle, so
+edges of repeated passages, are opened: they are parsed again with longer grams,
+and what even then stays open is counted string by string.  All counts are ordinary aggregations that combine before the shuffle, so
 a passage shared by a third of all documents doesn't load one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.storage import corpus_table, stored
 
 LENGTH = 200
-GRAM = 48
+GRAMS = (48, 160, 190)
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -68,14 +69,14 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+def phrases(data: bytes, gram: int, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Start, number of strings, smallest gram hash and content hash of each phrase; none below ``length`` bytes.
 
     The last array marks phrases whose smallest hash occurs more than once in the text: they may repeat themselves.
     """
     if len(data) < length:
         return tuple(np.array([], dtype=t) for t in ("i4", "i4", "u8", "u8", "?"))
-    gram = min(GRAM, length)
+    gram = min(gram, length)
     rolling = RollingHash(data)
     grams = rolling.of(slice(0, len(data) - gram + 1), slice(gram, len(data) + 1))
     smallest = sliding_minimum(grams, length - gram + 1)
@@ -89,31 +90,50 @@ def phrases(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     return starts.astype("i4"), sizes.astype("i4"), smallest[starts], content, again[which]
 
 
-def _phrase_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _phrase_rows(batches: Iterator[pa.RecordBatch], gram: int, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column(0), batch.column(1)
-        for at in range(0, len(ids), 500):
-            found = [phrases(t.encode(), length) for t in texts[at:at + 500].to_pylist()]
+        for at in range(0, len(batch), 500):
+            part = batch.slice(at, 500)
+            found = [phrases(data, gram, length) for data in part.column(2).to_pylist()]
             sizes = [len(f[0]) for f in found]
-            columns = [np.concatenate([f[k] for f in found]) for k in range(5)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[at:at + 500].to_numpy(), sizes)), pa.array(columns[0]), pa.array(columns[1]),
-                                              pa.array(columns[2].view("i8")), pa.array(columns[3].view("i8")), pa.array(columns[4])],
-                                             ["id", "start", "strings", "smallest", "content", "again"])
+            start, strings, smallest, content, again = (np.concatenate([f[k] for f in found]) for k in range(5))
+            piece = np.repeat(part.column(1).to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(piece), pa.array(piece + start), pa.array(strings),
+                                              pa.array(smallest.view("i8")), pa.array(content.view("i8")), pa.array(again)],
+                                             ["id", "piece", "start", "strings", "smallest", "content", "again"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            hashes = []
-            for phrase in part.column(3).to_pylist():
-                rolling = RollingHash(phrase, salt=1)
-                hashes.append(rolling.of(slice(0, len(phrase) - length + 1), slice(length, len(phrase) + 1)))
-            sizes = [len(h) for h in hashes]
-            starts = np.repeat(part.column(1).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(starts.astype("i4")),
-                                              pa.array(np.repeat(part.column(2).to_numpy(), sizes)), pa.array(np.concatenate(hashes).view("i8"))],
-                                             ["id", "start", "smallest", "string"])
+            hashes: list[list[np.ndarray]] = [[], []]
+            for data in part.column(2).to_pylist():
+                for salt in (0, 1):
+                    hashes[salt].append(RollingHash(data, salt).of(slice(0, len(data) - length + 1), slice(length, len(data) + 1)))
+            sizes = [len(h) for h in hashes[0]]
+            start = np.repeat(part.column(1).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(start.astype("i4")),
+                                              *(pa.array(np.concatenate(h).view("i8")) for h in hashes)], ["id", "start", "first_hash", "second_hash"])
+
+
+def _decided(pieces: DataFrame, gram: int, length: int) -> tuple[DataFrame, DataFrame]:
+    """Runs of repeated strings that whole phrases prove, and one phrase of each content that stays open."""
+    parsed = stored(pieces.mapInArrow(lambda b: _phrase_rows(b, gram, length), "id long, piece int, start int, strings int, smallest long, content long, again boolean"), "phrases")
+    shared = (parsed.groupBy("smallest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), (F.min("content") == F.max("content")).alias("alike"))
+              .where("copies > 1 or again").select("smallest", F.expr("alike and not again").alias("alike")))
+    sharing = stored(parsed.drop("again").join(shared, "smallest"), "shared-phrases")
+    unlike = sharing.where("not alike")
+    contents = unlike.groupBy("smallest", "content").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    first = unlike.join(contents.drop("copies"), ["smallest", "content", "id"]).groupBy("smallest", "content", "id").agg(F.min(F.struct("start", "piece", "strings")).alias("at"))
+    copied = unlike.join(contents.where("copies > 1").select("smallest", "content"), ["smallest", "content"])
+    whole = sharing.where("alike").select("id", "start", "strings").union(copied.select("id", "start", "strings"))
+    return whole, first.select("id", "at.piece", "at.start", "at.strings")
+
+
+def _opened(pieces: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
+    """The bytes of ``phrases``, cut out of the pieces they were found in."""
+    return pieces.join(phrases, ["id", "piece"]).select("id", F.col("start").alias("piece"), F.expr(f"substring(data, start - piece + 1, strings + {length - 1})").alias("data"))
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -121,21 +141,15 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``docs`` has the columns id (long) and text, both without NULLs.
     """
-    parsed = stored(docs.mapInArrow(lambda b: _phrase_rows(b, length), "id long, start int, strings int, smallest long, content long, again boolean"), "phrases")
-    shared = (parsed.groupBy("smallest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), (F.min("content") == F.max("content")).alias("alike"))
-              .where("copies > 1 or again").withColumn("alike", F.expr("alike and not again")).select("smallest", "alike"))
-    sharing = stored(parsed.drop("again").join(shared, "smallest"), "shared-phrases")
-    contents = (sharing.where("not alike").groupBy("smallest", "content").agg(F.count("*").alias("copies"), F.min("id").alias("id")))
-    first = (sharing.where("not alike").join(contents, ["smallest", "content", "id"])
-             .groupBy("smallest", "content", "id", "strings", "copies").agg(F.min("start").alias("start")))
-    whole = (sharing.where("alike").select("id", "start", "strings")
-             .union(sharing.where("not alike").join(contents.where("copies > 1").select("smallest", "content"), ["smallest", "content"])
-                    .select("id", "start", "strings")))
-    opened = (docs.join(first, "id").select("id", "start", "smallest",
-              F.expr(f"substring(encode(text, 'UTF-8'), start + 1, strings + {length - 1})").alias("phrase")))
-    strings = stored(opened.mapInArrow(lambda b: _string_rows(b, length), "id long, start int, smallest long, string long"), "edge-strings")
-    again = strings.groupBy("smallest", "string").agg(F.count("*").alias("copies")).where("copies > 1").select("smallest", "string")
-    return whole.union(strings.join(again, ["smallest", "string"]).select("id", "start", F.lit(1).alias("strings")))
+    pieces = docs.select("id", F.lit(0).alias("piece"), F.encode("text", "UTF-8").alias("data"))
+    found = []
+    for gram in GRAMS:
+        whole, open_phrases = _decided(pieces, gram, length)
+        found.append(whole)
+        pieces = stored(_opened(pieces, open_phrases, length), "open-phrases")
+    strings = stored(pieces.mapInArrow(lambda b: _string_rows(b, length), "id long, start int, first_hash long, second_hash long"), "edge-strings")
+    again = strings.groupBy("first_hash", "second_hash").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    return reduce(DataFrame.union, found).union(strings.join(again, ["first_hash", "second_hash"]).select("id", "start", F.lit(1).alias("strings")))
 
 
 def covered_spans(runs: np.ndarray, length: int) -> list[tuple[int, int]]:
