@@ -18,20 +18,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from fleetlens.llm.storage import corpus_table
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 400_000
-TEXT_WORDS_AT_ONCE = 500_000
+CACHED_WORDS = 200_000
+TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 10_000
 
 
@@ -224,22 +224,12 @@ class Vocabulary:
 
     def encode(self, texts: Iterable[str | None], cache: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Piece ids of each whole text; none for an empty text or NULL."""
-        cache, out, waiting, size = {} if cache is None else cache, [], [], 0
-
-        def finish() -> None:
-            cache.update(self.encode_words({w for words in waiting for w in words if w not in cache}))
-            out.extend(np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype="<i4") for words in waiting)
-            waiting.clear()
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-
-        for text in texts:
-            waiting.append(self.words_of(text))
-            size += len(waiting[-1])
-            if size > TEXT_WORDS_AT_ONCE:
-                finish()
-                size = 0
-        finish()
+        cache = {} if cache is None else cache
+        split = [self.words_of(text) for text in texts]
+        cache.update(self.encode_words({w for words in split for w in words if w not in cache}))
+        out = [np.frombuffer(b"".join(map(cache.__getitem__, words)), dtype="<i4") for words in split]
+        if len(cache) > CACHED_WORDS:
+            cache.clear()
         return out
 
     def decode(self, ids: np.ndarray | None) -> str | None:
@@ -260,26 +250,6 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         return Vocabulary.from_model(file.read())
 
 
-def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """Array of piece ids of a whole text; an empty array for an empty text or NULL."""
-    cache: dict[str, bytes] = {}
-
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary.encode(texts, cache), dtype=object)
-
-    return encode(text)
-
-
-def decoded(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of an array of piece ids; NULL stays NULL."""
-    @F.pandas_udf("string")
-    def decode(sequences: pd.Series) -> pd.Series:
-        return pd.Series([vocabulary.decode(ids) for ids in sequences], dtype=object)
-
-    return decode(ids)
-
-
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``, ``n_tokens`` and ``round_trip`` in place of any columns of these names.
 
@@ -287,9 +257,23 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text")
     for every text but those that hold the model's own space mark, which comes
     back as a space; NULL counts as an empty text.
     """
-    ids = docs.withColumn("token_ids", encoded(text_column, vocabulary))
-    return (ids.withColumn("n_tokens", F.size("token_ids"))
-            .withColumn("round_trip", decoded("token_ids", vocabulary) == F.coalesce(text_column, F.lit(""))))
+    docs = docs.drop("token_ids", "n_tokens", "round_trip")
+    position = docs.columns.index(text_column)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache: dict[str, bytes] = {}
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                texts = part.column(position).to_pylist()
+                ids = vocabulary.encode(texts, cache)
+                same = [vocabulary.decode(i) == (t or "") for i, t in zip(ids, texts)]
+                offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype("i4")
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(np.diff(offsets)), pa.array(same)],
+                                                 [*part.schema.names, "token_ids", "n_tokens", "round_trip"])
+
+    schema = StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType())), StructField("n_tokens", IntegerType()), StructField("round_trip", BooleanType())])
+    return docs.mapInArrow(encode, schema)
 
 
 def run_tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
