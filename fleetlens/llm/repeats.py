@@ -69,52 +69,65 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def phrases(data: bytes, gram: int, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Start, number of strings, smallest gram hash and content hash of each phrase; none below ``length`` bytes.
+def _string_starts(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For texts joined end to end: where each string of ``length`` bytes starts, and the number of its text."""
+    counts = np.maximum(sizes - length + 1, 0)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    return np.arange(len(text)) + np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts), counts), text
 
-    The last array marks phrases whose smallest hash occurs more than once in the text: they may repeat themselves.
+
+def phrases(texts: list[bytes], gram: int, length: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Number of the text, start, number of strings, smallest gram hash and content hash of each phrase.
+
+    The last array marks phrases whose smallest hash occurs more than once in
+    their text: they may repeat themselves.  Texts below ``length`` bytes have
+    no phrases.
     """
-    if len(data) < length:
-        return tuple(np.array([], dtype=t) for t in ("i4", "i4", "u8", "u8", "?"))
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    start, text = _string_starts(sizes, length)
+    if not len(start):
+        return tuple(np.array([], dtype=t) for t in ("i8", "i4", "i4", "u8", "u8", "?"))
     gram = min(gram, length)
-    rolling = RollingHash(data)
-    grams = rolling.of(slice(0, len(data) - gram + 1), slice(gram, len(data) + 1))
-    smallest = sliding_minimum(grams, length - gram + 1)
-    starts = np.flatnonzero(np.r_[True, smallest[1:] != smallest[:-1]])
-    ends = np.r_[starts[1:], len(smallest)]
-    sizes = ends - starts
-    known, which = np.unique(smallest[starts], return_inverse=True)
-    spot = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    again = np.bincount(spot[known[spot] == grams], minlength=len(known)) > 1
-    content = _mixed(rolling.of(starts, ends + length - 1) + sizes.astype(np.uint64))
-    return starts.astype("i4"), sizes.astype("i4"), smallest[starts], content, again[which]
+    joined = b"".join(texts)
+    rolling = RollingHash(joined)
+    grams = rolling.of(slice(0, len(joined) - gram + 1), slice(gram, len(joined) + 1))
+    smallest = sliding_minimum(grams, length - gram + 1)[start]
+    first = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])])
+    strings = np.diff(np.r_[first, len(start)])
+    begin, smallest, text = start[first], smallest[first], text[first]
+    content = _mixed(rolling.of(begin, begin + strings + length - 1) + strings.astype(np.uint64))
+    mark = _mixed(np.arange(1, len(sizes) + 1, dtype=np.uint64))  # tells equal hashes of different texts apart
+    known, which = np.unique(smallest ^ mark[text], return_inverse=True)
+    marked = grams ^ np.repeat(mark, sizes)[:len(grams)]
+    spot = np.minimum(np.searchsorted(known, marked), len(known) - 1)
+    again = np.bincount(spot[known[spot] == marked], minlength=len(known)) > 1
+    return text, (begin - (np.cumsum(sizes) - sizes)[text]).astype("i4"), strings.astype("i4"), smallest, content, again[which]
 
 
 def _phrase_rows(batches: Iterator[pa.RecordBatch], gram: int, length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.slice(at, 500)
-            found = [phrases(data, gram, length) for data in part.column(2).to_pylist()]
-            sizes = [len(f[0]) for f in found]
-            start, strings, smallest, content, again = (np.concatenate([f[k] for f in found]) for k in range(5))
-            piece = np.repeat(part.column(1).to_numpy(), sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(piece), pa.array(piece + start), pa.array(strings),
+        for at in range(0, len(batch), 200):
+            part = batch.slice(at, 200)
+            text, start, strings, smallest, content, again = phrases(part.column(2).to_pylist(), gram, length)
+            piece = part.column(1).to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[text]), pa.array(piece), pa.array(piece + start), pa.array(strings),
                                               pa.array(smallest.view("i8")), pa.array(content.view("i8")), pa.array(again)],
                                              ["id", "piece", "start", "strings", "smallest", "content", "again"])
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """A row for each string, with 96 bits of hash."""
     for batch in batches:
         for at in range(0, len(batch), 2000):
             part = batch.slice(at, 2000)
-            hashes: list[list[np.ndarray]] = [[], []]
-            for data in part.column(2).to_pylist():
-                for salt in (0, 1):
-                    hashes[salt].append(RollingHash(data, salt).of(slice(0, len(data) - length + 1), slice(length, len(data) + 1)))
-            sizes = [len(h) for h in hashes[0]]
-            start = np.repeat(part.column(1).to_numpy(), sizes) + np.concatenate([np.arange(n) for n in sizes])
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part.column(0).to_numpy(), sizes)), pa.array(start.astype("i4")),
-                                              *(pa.array(np.concatenate(h).view("i8")) for h in hashes)], ["id", "start", "first_hash", "second_hash"])
+            texts = part.column(2).to_pylist()
+            sizes = np.array([len(t) for t in texts])
+            start, text = _string_starts(sizes, length)
+            first, second = (RollingHash(b"".join(texts), salt).of(start, start + length) for salt in (0, 1))
+            within = start - (np.cumsum(sizes) - sizes)[text] + part.column(1).to_numpy()[text]
+            yield pa.RecordBatch.from_arrays([pa.array(part.column(0).to_numpy()[text]), pa.array(within.astype("i4")),
+                                              pa.array(first.view("i8")), pa.array((second >> np.uint64(32)).astype("u4").view("i4"))],
+                                             ["id", "start", "first_hash", "second_hash"])
 
 
 def _decided(pieces: DataFrame, gram: int, length: int) -> tuple[DataFrame, DataFrame]:
@@ -147,7 +160,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         whole, open_phrases = _decided(pieces, gram, length)
         found.append(whole)
         pieces = stored(_opened(pieces, open_phrases, length), "open-phrases")
-    strings = stored(pieces.mapInArrow(lambda b: _string_rows(b, length), "id long, start int, first_hash long, second_hash long"), "edge-strings")
+    strings = stored(pieces.mapInArrow(lambda b: _string_rows(b, length), "id long, start int, first_hash long, second_hash int"), "edge-strings")
     again = strings.groupBy("first_hash", "second_hash").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
     return reduce(DataFrame.union, found).union(strings.join(again, ["first_hash", "second_hash"]).select("id", "start", F.lit(1).alias("strings")))
 
