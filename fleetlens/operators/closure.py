@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.sources.sinks import checkpoint_root
 
 
-def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent",
-                       max_rounds: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
     """All (child, ancestor, depth) pairs reachable along ``edges``, with the smallest depth.
 
     ``edges`` holds distinct (child, parent) pairs without NULLs.  A node that
@@ -29,10 +28,10 @@ def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "pa
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(child).alias("_via"), F.col(parent).alias("_next")).checkpoint()
-    level = edges.select(F.col(child).alias("node"), F.col(parent).alias("ancestor")).distinct().checkpoint()
+    level = e.select(F.col("_via").alias("node"), F.col("_next").alias("ancestor"))
     levels = [level.withColumn("depth", F.lit(1))]
     depth = 1
-    while max_rounds is None or depth < max_rounds:
+    while True:
         known = reduce(DataFrame.unionByName, [lv.select("node", "ancestor") for lv in levels])
         step = (level.join(e, level["ancestor"] == e["_via"])
                 .select("node", F.col("_next").alias("ancestor")).distinct()

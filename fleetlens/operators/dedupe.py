@@ -26,12 +26,12 @@ def keep_first(df: DataFrame, keys: Sequence[Column], order: Sequence[Column]) -
 
 
 def first_per_name(df: DataFrame, name_col: str, key_alias: str | None = None) -> DataFrame:
-    """One row per loosely compared name: the least by the other columns, NULLs last.
+    """One row per loosely compared name: the least by the other columns and then the name, NULLs last.
 
     With ``key_alias`` the comparison key is kept as a column of that name, for
     joining the result as a lookup.
     """
-    order = asc_nulls_last(others(df.columns, name_col))
+    order = asc_nulls_last([*others(df.columns, name_col), name_col])
     if key_alias is None:
         return keep_first(df, [name_key(name_col)], order)
     keyed = df.withColumn(key_alias, name_key(name_col))

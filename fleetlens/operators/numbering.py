@@ -1,13 +1,9 @@
 """Numbering the rows of each group in order, without sending a hot group to one task.
 
-``row_number()`` over a window sorts every group inside one task, so a group
-holding a large share of the rows becomes one long task.  :func:`number_rows`
-first measures the largest group (one aggregation, combined map-side).  Up to
-``max_group_rows`` it uses the plain window.  Above it, rows are range
-partitioned on (group, order), which cuts a big group into consecutive
-slices on several tasks; each slice is numbered from a per-task id, and the
-slice's offset is the number of rows of its group in earlier slices, a small
-table of one row per (task, group).
+Rows are range partitioned on (group, order), which cuts a big group into
+consecutive slices on several tasks.  Each slice is numbered from a per-task
+id, and the slice's offset is the number of rows of its group in earlier
+slices, a small table of one row per (task, group).
 """
 
 from __future__ import annotations
@@ -19,34 +15,21 @@ from pyspark.sql import functions as F
 
 from fleetlens.sources.sinks import checkpoint_root
 
-DEFAULT_MAX_GROUP_ROWS = 5_000_000
 
-
-def largest_group(df: DataFrame, by: str) -> int:
-    """Rows in the largest group of ``by`` (0 for no rows)."""
-    return int(df.groupBy(by).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0])
-
-
-def number_rows(df: DataFrame, by: str, order: Sequence[Column], alias: str,
-                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS, largest: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, by: str, order: Sequence[Column], alias: str) -> DataFrame:
     """Adds ``alias`` = 1, 2, ... per group of ``by`` in ``order``, as ``row_number()`` would.
 
-    Rows equal in ``by`` and every ``order`` column may be numbered in either
-    order.  ``largest`` passes an already known largest group size.
+    NULL is a group of its own.  Rows equal in ``by`` and every ``order``
+    column may be numbered in either order.
     """
-    if largest is None:
-        largest = largest_group(df, by)
-    if largest <= max_group_rows:
-        return df.withColumn(alias, F.row_number().over(Window.partitionBy(by).orderBy(*order)))
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // max_group_rows))
-    ranged = (df.repartitionByRange(slices, F.col(by), *order).sortWithinPartitions(F.col(by), *order)
+    checkpoint_root(df.sparkSession)
+    ranged = (df.repartitionByRange(F.col(by), *order).sortWithinPartitions(F.col(by), *order)
               .withColumn("_id", F.monotonically_increasing_id()).withColumn("_slice", F.spark_partition_id())
               .checkpoint())
     per_slice = ranged.groupBy("_slice", by).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = ranged.join(offsets.select("_slice", by, "_before", "_first"), ["_slice", by])
+    offsets = per_slice.select(F.col("_slice").alias("_s"), F.col(by).alias("_by"), "_first",
+                               F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = ranged.join(offsets, (F.col("_slice") == F.col("_s")) & F.col(by).eqNullSafe(F.col("_by")))
     value = (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int")
     return numbered.select(*df.columns, value.alias(alias))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
-from fleetlens.operators.numbering import DEFAULT_MAX_GROUP_ROWS, number_rows
+from fleetlens.operators.numbering import number_rows
 from fleetlens.sources.tables import Tables
 
 ATTRIBUTES = ["Device", "WorldwideName", "Status"]
@@ -24,16 +24,11 @@ def kept_adapters(host_hba: DataFrame) -> DataFrame:
     return host_hba.dropna(how="all", subset=ATTRIBUTES)
 
 
-def number_adapters(host_hba: DataFrame, largest: int | None = None,
-                    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Kept adapter rows with their slot number per host name as written.
-
-    ``largest`` passes the already measured largest adapter count; a host
-    with more than ``max_group_rows`` rows is numbered over several tasks.
-    """
+def number_adapters(host_hba: DataFrame) -> DataFrame:
+    """Kept adapter rows with their slot number per host name as written."""
     order = [F.col("Device").asc_nulls_first(), F.col("WorldwideName").asc_nulls_last(),
              F.col("Status").asc_nulls_last(), F.col("Type").asc_nulls_last()]
-    return number_rows(kept_adapters(host_hba), "HostName", order, "slot", max_group_rows, largest)
+    return number_rows(kept_adapters(host_hba), "HostName", order, "slot")
 
 
 def hba_slot_width(host_hba: DataFrame) -> DataFrame:
@@ -42,7 +37,7 @@ def hba_slot_width(host_hba: DataFrame) -> DataFrame:
     return per_host.agg(F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("slots"))
 
 
-def host_hba_pivot(host_hba: DataFrame, slots: int | None = None, max_slots: int = 256) -> DataFrame:
+def host_hba_pivot(host_hba: DataFrame, slots: int | None = None) -> DataFrame:
     """One row per host, adapters spread over ``vHBADevice_i, vHBAWorldwideName_i, vHBAStatus_i``.
 
     ``slots`` fixes the width (and keeps the function lazy); a host with more
@@ -51,9 +46,7 @@ def host_hba_pivot(host_hba: DataFrame, slots: int | None = None, max_slots: int
     """
     if slots is None:
         slots = int(hba_slot_width(host_hba).first()["slots"])
-        if slots > max_slots:
-            raise ValueError(f"a host reports {slots} adapters, above max_slots={max_slots}")
-    numbered = number_adapters(host_hba, largest=slots)
+    numbered = number_adapters(host_hba)
     if slots == 0:
         return numbered.select("HostName").limit(0)
     numbered = numbered.withColumn(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
 from fleetlens.operators.dedupe import dedupe_vms
-from fleetlens.operators.sketch import frequent_items
 from fleetlens.sources.tables import Tables
 
 DISTINCT_RSD = 0.01
@@ -38,10 +37,19 @@ def approx_vm_memory_quantiles_per_cluster(vm_info: DataFrame, accuracy: int = Q
                                                for i, n in enumerate(["p50_mib", "p90_mib", "p99_mib"])])
 
 
-def approx_heavy_hitter_resources(readings: DataFrame, min_share: float = 0.01, capacity: int = 1000) -> DataFrame:
-    """Resources producing at least ``min_share`` of all readings, found in one pass with bounded memory."""
-    items = readings.select(name_key("resource_name").alias("item"))
-    return frequent_items(items, min_share, capacity).select(F.col("item").alias("resource"), "share_estimate")
+def approx_heavy_hitter_resources(readings: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Resources producing at least ``min_share`` of all readings, found in one aggregation with bounded memory.
+
+    At most ``1 / min_share`` resources qualify, and a frequent-items sketch of
+    ``tracked`` counters ranks twice as many.  Resources a little below the
+    share may appear too.
+    """
+    name = name_key("resource_name")
+    top = F.expr(f"approx_top_k(_name, {int(2 / min_share)}, {tracked})")
+    found = readings.select(name.alias("_name")).agg(F.filter(top, lambda t: t["item"].isNotNull()).alias("top"), F.count("*").alias("n"))
+    share = F.col("t.count") / F.col("n")
+    return (found.select(F.explode("top").alias("t"), "n").where(share >= min_share * 0.9)
+            .select(F.col("t.item").alias("resource"), share.alias("share_estimate")))
 
 
 def approx_daily_active_resources(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

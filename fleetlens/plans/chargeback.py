@@ -66,14 +66,14 @@ def cost_allocation_by_client(vm_info: DataFrame, ci_inventory: DataFrame, compa
 
 
 def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFrame, readings: DataFrame,
-                  low_energy_quantile: float = 0.1, min_kwh_per_vcpu_reading: float | None = None) -> DataFrame:
+                  low_energy_fraction: float = 0.25, min_kwh_per_vcpu_reading: float | None = None) -> DataFrame:
     """Deduplicated VMs that look under-used, with the reasons, as consolidation candidates.
 
     Reasons: ``powered_off``; ``no_readings`` (powered on, but no energy
     reading names the VM); ``low_energy`` (powered on, with an average energy
     per reading and vCPU below a threshold: ``min_kwh_per_vcpu_reading`` if
-    given, else the fleet's ``low_energy_quantile``, computed by Spark as one
-    approximate percentile over the VMs); ``retired_in_cmdb`` (its CMDB server
+    given, else ``low_energy_fraction`` of the fleet's median, so a fleet in
+    which all VMs draw the same has none); ``retired_in_cmdb`` (its CMDB server
     item is retired although the VM still exists).
     """
     energy = (clean_readings(readings, REPORT_COLUMNS).groupBy(name_key("resource_name").alias("_vk"))
@@ -86,7 +86,7 @@ def underused_vms(vm_info: DataFrame, vm_disk: DataFrame, ci_inventory: DataFram
     on = F.col("PowerState") == "poweredOn"
     vms = vms.withColumn("kwh_per_vcpu_reading", per_vcpu)
     if min_kwh_per_vcpu_reading is None:
-        threshold = vms.where(on).agg(F.percentile_approx("kwh_per_vcpu_reading", low_energy_quantile)).scalar()
+        threshold = vms.where(on).agg(low_energy_fraction * F.percentile_approx("kwh_per_vcpu_reading", 0.5)).scalar()
     else:
         threshold = F.lit(min_kwh_per_vcpu_reading)
     checks = [

@@ -206,8 +206,8 @@ def run_vm_inventory_history_append(spark: SparkSession, source: str | None,
                                     as_of: dt.datetime | str | None = None,
                                     target: str | None = None) -> DataFrame:
     """Adds (or replaces) this run's dated slice of the inventory history; returns the slice."""
-    stamp = as_of or dt.datetime.now().replace(microsecond=0)
-    label = str(stamp).replace(" ", "T").replace(":", "-")
+    stamp = dt.datetime.fromisoformat(str(as_of)) if as_of else dt.datetime.now().replace(microsecond=0)
+    label = stamp.isoformat().replace(":", "-")
     path = target or shared_dir(spark, "vm_inventory_history", source_tag(source))
     return append_inventory_slice(_inventory(Tables(spark, source), stamp), path, label)
 

@@ -61,6 +61,19 @@ def services_with_offering(services: DataFrame, offerings: DataFrame, offering_i
     return services.join(offerings, services["ParentOfferingID"] == offerings[offering_id], "left")
 
 
+def offerings_of(services: DataFrame) -> DataFrame:
+    """Per parent offering: its service records, applications and servers, and its most critical level.
+
+    Levels are texts that begin with their number, 1 being the most critical.
+    """
+    return (services.where(F.col("ParentOfferingID").isNotNull())
+            .groupBy(F.col("ParentOfferingID").alias("OfferingID"))
+            .agg(F.count("*").alias("OfferingServices"),
+                 F.count_distinct("AppID").alias("OfferingApps"),
+                 F.count_distinct(name_key("ServerName")).alias("OfferingServers"),
+                 F.min("ServiceCriticality").alias("OfferingTopCriticality")))
+
+
 def dangling_service_references(services: DataFrame) -> DataFrame:
     """Service records whose parent or child reference names no ServiceID of the table.
 
@@ -128,3 +141,8 @@ def run_service_dependents_count(spark: SparkSession, source: str | None) -> Dat
 
 def run_dangling_service_references(spark: SparkSession, source: str | None) -> DataFrame:
     return dangling_service_references(Tables(spark, source).service_records)
+
+
+def run_services_with_offering(spark: SparkSession, source: str | None) -> DataFrame:
+    services = Tables(spark, source).service_records
+    return services_with_offering(services, offerings_of(services))

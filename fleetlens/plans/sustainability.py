@@ -115,7 +115,7 @@ def clean_readings(readings: DataFrame, columns: list[str] | None = None) -> Dat
     """
     usable = readings.where(reading_problem().isNull())
     if columns is None:
-        return usable.dropDuplicates(["reading_id"])
+        return usable.distinct()
     return usable.select("reading_id", *[c for c in columns if c != "reading_id"]).distinct()
 
 
@@ -140,10 +140,12 @@ def sustainability_ingest(readings: DataFrame, target: str) -> DataFrame:
 
 
 def stored_readings(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored readings table, or an empty one when the run wrote no such rows."""
+    """A stored readings table, or an empty one when the run wrote no such rows and so no such folder."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -31,23 +31,6 @@ def stored_columns(spark: SparkSession, root: str | None, name: str) -> list[str
     return spark.read.parquet(table_path(root, name)).columns
 
 
-_KNOWN_COLUMNS: dict[tuple, list[str]] = {}
-
-
-def _cached_columns(spark: SparkSession, root: str | None, name: str) -> list[str]:
-    """:func:`stored_columns`, remembered per application (and per modification time for local files).
-
-    Reading the footers costs a small Spark job; jobs that load the same
-    tables again in one application reuse the answer.
-    """
-    path = table_path(root, name) if root is not None else name
-    stamp = os.path.getmtime(path) if root is not None and _is_local(path) and os.path.exists(path) else None
-    key = (spark.sparkContext.applicationId, path, stamp)
-    if key not in _KNOWN_COLUMNS:
-        _KNOWN_COLUMNS[key] = stored_columns(spark, root, name)
-    return _KNOWN_COLUMNS[key]
-
-
 def missing_columns(present: list[str], schema: StructType) -> list[str]:
     """Declared columns absent from ``present``, compared ignoring case, sorted."""
     have = {c.lower() for c in present}
@@ -63,7 +46,7 @@ def load_table(spark: SparkSession, root: str | None, name: str, check: bool = T
     """
     schema = INVENTORY_SCHEMAS[name]
     if check:
-        missing = missing_columns(_cached_columns(spark, root, name), schema)
+        missing = missing_columns(stored_columns(spark, root, name), schema)
         if missing:
             raise MissingColumnsError(f"table {name} lacks required columns {missing}")
     if root is None:
@@ -87,15 +70,15 @@ class Tables:
         return self._cache[name]
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Reads a Parquet table as a stream, file by file in stored order.
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Reads a Parquet table as a stream, in micro-batches of about ``batch_bytes`` of files.
 
     A table stored as a single file is streamed from its folder with a file
     name filter, since the file source watches folders.
     """
     schema = INVENTORY_SCHEMAS[name]
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_local_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)

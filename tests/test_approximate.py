@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
 from fleetlens.operators.dedupe import dedupe_vms
-from fleetlens.operators.sketch import frequent_items
 from fleetlens.plans import approximate, sustainability
 from fleetlens.sources.tables import Tables
 from tests.conftest import tables_dir
@@ -94,10 +93,10 @@ def test_heavy_hitters_bounds(spark, frames):
         assert share[res] >= 0.005 and abs(share[res] - est) <= 0.005
 
 
-def test_frequent_items_with_a_hot_item_and_tiny_capacity(spark):
-    # Made-up items: one item holds a third of all rows, the rest are spread thin.
-    rows = [("hot",)] * 3000 + [(f"item{i % 700}",) for i in range(6000)] + [(None,)] * 100
-    df = spark.createDataFrame(rows, "item string").repartition(7)
-    got = {r.item: r.share_estimate for r in frequent_items(df, min_share=0.05, capacity=20).collect()}
+def test_heavy_hitters_among_far_more_names_than_counters(spark):
+    # Made-up names: one holds a third of all rows, the rest are spread thin.
+    rows = [("hot",)] * 10_000 + [(f"item{i}",) for i in range(20_000)] + [(None,)] * 100
+    df = spark.createDataFrame(rows, "resource_name string").repartition(7)
+    got = {r.resource: r.share_estimate for r in approximate.approx_heavy_hitter_resources(df, tracked=4096).collect()}
     assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000 / 9100) <= 1 / 21
+    assert abs(got["hot"] - 10_000 / 30_100) <= 0.005

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import project_id
 from fleetlens.operators.lookup import one_row_lookup
+from fleetlens.plans.services import offerings_of, services_with_offering
 from fleetlens.plans.adapters import hba_attribute_rows, host_hba_pivot
 from fleetlens.plans.chargeback import cost_allocation_by_client
 from fleetlens.plans.clusters import cluster_summary, cluster_summary_per_cluster
@@ -186,8 +187,19 @@ def test_pivot_with_too_few_slots_fails_instead_of_dropping_adapters(spark):
     assert len(host_hba_pivot(hba, slots=3).columns) == 10
     with pytest.raises(Exception, match="more than 2 adapters"):
         host_hba_pivot(hba, slots=2).collect()
-    with pytest.raises(ValueError, match="max_slots"):
-        host_hba_pivot(hba, max_slots=2)
+
+
+def test_pivot_of_a_host_with_very_many_adapters(spark):
+    hba = table(spark, "host_hba", [{"HostName": "h1", "Device": f"vmhba{i:03d}"} for i in range(300)])
+    row = host_hba_pivot(hba).first()
+    assert len(row) == 901 and row["vHBADevice_300"] == "vmhba299"
+
+
+def test_offering_attributes(spark):
+    rows = [{"ParentOfferingID": "o1", "ServerName": n, "AppID": "a", "ServiceCriticality": c}
+            for n, c in (("srv1", "4 - not critical"), ("SRV1 ", "1 - most critical"), ("srv2", None))]
+    got = services_with_offering(table(spark, "service_records", rows), offerings_of(table(spark, "service_records", rows)))
+    assert {(r.OfferingServices, r.OfferingServers, r.OfferingTopCriticality) for r in got.collect()} == {(3, 2, "1 - most critical")}
 
 
 def test_cluster_summary_grain_switch(spark):

@@ -6,6 +6,7 @@ import collections
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators.dedupe import dedupe_vms
@@ -90,11 +91,11 @@ def test_closure_with_a_hub_and_a_cycle_matches_breadth_first_search(spark):
 
 
 def test_numbering_a_hot_group_over_several_tasks_equals_the_window(spark):
-    rows = [("hot" if i % 3 == 0 else f"h{i % 40}", f"d{i % 17:02d}", i % 5) for i in range(3000)]
+    rows = [("hot" if i % 3 == 0 else None if i % 40 == 1 else f"h{i % 40}", f"d{i % 17:02d}", i % 5) for i in range(3000)]
     df = spark.createDataFrame(rows, "host string, dev string, n int").repartition(6)
     order = [F.col("dev").asc(), F.col("n").asc()]
-    plain = number_rows(df, "host", order, "slot")
-    split = number_rows(df, "host", order, "slot", max_group_rows=100)
+    plain = df.withColumn("slot", F.row_number().over(Window.partitionBy("host").orderBy(*order)))
+    split = number_rows(df, "host", order, "slot")
     assert split.columns == plain.columns == ["host", "dev", "n", "slot"]
 
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
