@@ -8,7 +8,7 @@ integer computed by the cluster and the only value that reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
@@ -24,11 +24,9 @@ def kept_adapters(host_hba: DataFrame) -> DataFrame:
     return host_hba.dropna(how="all", subset=ATTRIBUTES)
 
 
-def number_adapters(host_hba: DataFrame) -> DataFrame:
-    """Kept adapter rows with their slot number per host name as written."""
-    order = [F.col("Device").asc_nulls_first(), F.col("WorldwideName").asc_nulls_last(),
-             F.col("Status").asc_nulls_last(), F.col("Type").asc_nulls_last()]
-    return number_rows(kept_adapters(host_hba), "HostName", order, "slot")
+def slot_order() -> list[Column]:
+    return [F.col("Device").asc_nulls_first(), F.col("WorldwideName").asc_nulls_last(),
+            F.col("Status").asc_nulls_last(), F.col("Type").asc_nulls_last()]
 
 
 def hba_slot_width(host_hba: DataFrame) -> DataFrame:
@@ -46,7 +44,9 @@ def host_hba_pivot(host_hba: DataFrame, slots: int | None = None) -> DataFrame:
     """
     if slots is None:
         slots = int(hba_slot_width(host_hba).first()["slots"])
-    numbered = number_adapters(host_hba)
+    # A host's adapters end up in one row, so numbering them in one task costs nothing more.
+    slot = F.row_number().over(Window.partitionBy("HostName").orderBy(*slot_order()))
+    numbered = kept_adapters(host_hba).withColumn("slot", slot)
     if slots == 0:
         return numbered.select("HostName").limit(0)
     numbered = numbered.withColumn(
@@ -60,7 +60,8 @@ def host_hba_pivot(host_hba: DataFrame, slots: int | None = None) -> DataFrame:
 
 def hba_attribute_rows(host_hba: DataFrame) -> DataFrame:
     """The long form of the pivot: one (HostName, Col, Value) row per slot and attribute, NULLs kept."""
-    long = number_adapters(host_hba).unpivot(["HostName", "slot"], ATTRIBUTES, "_attr", "Value")
+    numbered = number_rows(kept_adapters(host_hba), "HostName", slot_order(), "slot")
+    long = numbered.unpivot(["HostName", "slot"], ATTRIBUTES, "_attr", "Value")
     return long.select("HostName", F.concat(F.lit(PREFIX), "_attr", F.lit("_"), F.col("slot").cast("string")).alias("Col"),
                        "Value")
 
