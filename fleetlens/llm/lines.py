@@ -60,6 +60,7 @@ def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str
     chunks = stored(docs.select(F.col(id_column).cast("long"), F.col(text_column)).where(f"{id_column} is not null and {text_column} is not null")
                     .mapInArrow(_chunk_rows, "id long, first_line int, end_line int, hash long, chunk string"), "line-chunks")
     counted = chunks.groupBy("hash").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).where("copies > 1")
+    chunks = stored(chunks.join(counted.select("hash"), "hash"), "repeated-chunks")  # the texts of all others stay behind
     first = (chunks.select("hash", F.col("id").alias("first_id"), "first_line").join(counted, ["hash", "first_id"])
              .groupBy("hash", "first_id").agg(F.min("first_line").alias("kept_line")))
     kept = (chunks.select("hash", "id", "first_line", F.col("chunk").alias("kept_chunk"))
