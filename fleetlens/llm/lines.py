@@ -39,51 +39,51 @@ def line_chunks(text: str) -> list[tuple[int, int]]:
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("id", "first_line", "end_line", "hash", "chunk")}
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "first_line", "end_line", "hash", "chunk")}
+        for doc, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
             lines = text.split("\n")
             for start, end in line_chunks(text):
                 if end - start > 1:
                     chunk = "\n".join(lines[start:end])
-                    for name, value in zip(rows, (doc, start, end, xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63), chunk)):
+                    for name, value in zip(rows, (doc, text_hash, start, end, xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63), chunk)):
                         rows[name].append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["first_line"], pa.int32()), pa.array(rows["end_line"], pa.int32()),
+        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["first_line"], pa.int32()), pa.array(rows["end_line"], pa.int32()),
                                           pa.array(rows["hash"], pa.int64()), pa.array(rows["chunk"], pa.string())], list(rows))
 
 
 def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, first_line, end_line) of every multi-line chunk that also occurs earlier in the corpus.
+    """(id, text_hash, first_line, end_line) of every multi-line chunk that also occurs earlier in the corpus.
 
     Hashes find the candidates; a chunk counts as repeated only if its bytes
-    equal those of the first chunk with its hash.
+    equal those of the first chunk with its hash.  The hash of the whole text
+    tells apart rows that share an id.
     """
-    chunks = stored(docs.select(F.col(id_column).cast("long"), F.col(text_column)).where(f"{id_column} is not null and {text_column} is not null")
-                    .mapInArrow(_chunk_rows, "id long, first_line int, end_line int, hash long, chunk string"), "line-chunks")
+    texts = docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), F.col(text_column)).where(docs[id_column].isNotNull() & docs[text_column].isNotNull())
+    chunks = stored(texts.mapInArrow(_chunk_rows, "id long, text_hash long, first_line int, end_line int, hash long, chunk string"), "line-chunks")
     counted = chunks.groupBy("hash").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).where("copies > 1")
     chunks = stored(chunks.join(counted.select("hash"), "hash"), "repeated-chunks")  # the texts of all others stay behind
-    first = (chunks.select("hash", F.col("id").alias("first_id"), "first_line").join(counted, ["hash", "first_id"])
-             .groupBy("hash", "first_id").agg(F.min("first_line").alias("kept_line")))
-    kept = (chunks.select("hash", "id", "first_line", F.col("chunk").alias("kept_chunk"))
-            .join(first.select("hash", F.col("first_id").alias("id"), F.col("kept_line").alias("first_line")), ["hash", "id", "first_line"])
-            .select("hash", F.col("id").alias("kept_id"), F.col("first_line").alias("kept_line"), "kept_chunk").dropDuplicates(["hash"]))
-    return (chunks.join(kept, "hash").where("chunk = kept_chunk and not (id = kept_id and first_line = kept_line)")
-            .select("id", "first_line", "end_line"))
+    first = (chunks.withColumnRenamed("id", "first_id").join(counted, ["hash", "first_id"]).groupBy("hash", "first_id")
+             .agg(F.min(F.struct("first_line", "text_hash")).alias("at")).select("hash", F.col("first_id").alias("id"), "at.first_line", "at.text_hash"))
+    kept = (chunks.join(first, ["hash", "id", "first_line", "text_hash"])
+            .select("hash", F.struct("id", "first_line", "text_hash").alias("kept"), F.col("chunk").alias("kept_chunk")).dropDuplicates(["hash"]))
+    return (chunks.join(kept, "hash").where("chunk = kept_chunk and struct(id, first_line, text_hash) != kept")
+            .select("id", "text_hash", "first_line", "end_line"))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of the text, and ``removed_lines`` (int) added.
+    """``docs`` with repeated chunks cut out of the text, and ``removed_lines`` (int) added or replaced.
 
     Every row stays, also one whose text is left empty.  Rows with a NULL id or
-    text stay as they are, and rows that share an id are treated alike.
+    text stay as they are.  Rows equal in id and text count as one document.
     """
-    removed = (repeated_chunks(docs, id_column, text_column).distinct().groupBy("id")
-               .agg(F.collect_list(F.struct("first_line", "end_line")).alias("_cuts")).withColumnRenamed("id", "_id"))
-    joined = docs.join(removed, docs[id_column] == removed["_id"], "left")
-    lines = F.split(F.col(text_column), "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.exists("_cuts", lambda cut: (i >= cut["first_line"]) & (i < cut["end_line"])))
-    cut = F.aggregate("_cuts", F.lit(0), lambda total, c: total + c["end_line"] - c["first_line"])
-    text = F.when(F.col("_cuts").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("removed_lines", F.coalesce(cut, F.lit(0))).withColumn(text_column, text).drop("_cuts", "_id")
+    removed = (repeated_chunks(docs, id_column, text_column).distinct().groupBy("id", "text_hash")
+               .agg(F.collect_list(F.struct("first_line", "end_line")).alias("cuts")))
+    joined = docs.join(removed, (docs[id_column] == removed["id"]) & (F.xxhash64(docs[text_column]) == removed["text_hash"]), "left")
+    cuts, whole = removed["cuts"], docs[text_column]
+    kept = F.filter(F.split(whole, "\n", -1), lambda line, i: ~F.exists(cuts, lambda cut: (i >= cut["first_line"]) & (i < cut["end_line"])))
+    text = F.when(cuts.isNull(), whole).otherwise(F.array_join(kept, "\n")).alias(text_column)
+    count = F.coalesce(F.aggregate(cuts, F.lit(0), lambda total, c: total + c["end_line"] - c["first_line"]), F.lit(0))
+    return joined.select(*[text if c == text_column else docs[c] for c in docs.columns if c != "removed_lines"], count.alias("removed_lines"))
 
 
 def run_line_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -107,10 +107,10 @@ def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = No
     Written out, file after file and row after row hold the sources in their proportions.
     """
     places = (mixed_places(docs, weights, id_column, text_column, source_column).groupBy(id_column)
-              .agg(F.min(F.struct("slot", "block_offset")).alias("_place")).withColumnRenamed(id_column, "_id"))
-    placed = docs.join(places, docs[id_column] == places["_id"], "left").drop("_id")
-    order = [F.col("_place.slot").asc_nulls_last(), F.col("_place.block_offset").asc_nulls_last(), F.col(id_column)]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place")
+              .agg(F.min(F.struct("slot", "block_offset")).alias("place")))
+    order = [places["place"]["slot"].asc_nulls_last(), places["place"]["block_offset"].asc_nulls_last(), docs[id_column]]
+    placed = docs.join(places, docs[id_column] == places[id_column], "left")
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[c] for c in docs.columns])
 
 
 def run_mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -49,12 +49,12 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
-    """(id, fingerprint) per row; the fingerprint is stored as a signed long."""
+    """(id, text_hash, fingerprint) per row; the fingerprint is stored as a signed long."""
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([text_fingerprint(t, shingle_words) for t in texts], dtype="u8").view("i8"))
 
-    return docs.select(F.col(id_column).alias("id"), fingerprint(text_column).alias("fingerprint"))
+    return docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), fingerprint(text_column).alias("fingerprint"))
 
 
 def close_pairs(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,29 +152,46 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(lambda batches: _link_blocks(batches, max_bits), "first long, second long").distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per document its ``fingerprint`` (signed long) and ``group_id``, the smallest id of its group.
-
-    Every row with an id comes back once; a NULL or empty text has fingerprint
-    0 and is linked like any other.  A NULL id comes back with the group of its
-    fingerprint.  An empty table gives an empty result.
-    """
+def _grouped(docs: DataFrame, id_column: str, text_column: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """(id, text_hash, fingerprint, root, group_id) per row; ``root`` is the smallest fingerprint of the group."""
     prints = stored(with_fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least_id"))
     roots = component_roots(fingerprint_links(distinct, max_bits), "first", "second")
     placed = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    groups = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("group_id")), "root").select("fingerprint", "group_id")
-    return prints.join(groups, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "group_id")
+    groups = placed.join(placed.groupBy("root").agg(F.min("least_id").alias("group_id")), "root")
+    return prints.join(groups.select("fingerprint", "root", "group_id"), "fingerprint")
+
+
+def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """Per document its ``fingerprint`` (signed long) and ``group_id``, the smallest id of its group.
+
+    Every row comes back once; a NULL or empty text has fingerprint 0 and is
+    linked like any other.  A row without an id comes back with the group of
+    its fingerprint.  An empty table gives an empty result.
+    """
+    return _grouped(docs, id_column, text_column, shingle_words, max_bits).select(F.col("id").alias(id_column), "fingerprint", "group_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` without those whose group holds a smaller id; all columns stay, and so do rows without an id."""
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_bits)
-    copies = groups.where(F.col(id_column) > F.col("group_id")).select(F.col(id_column).alias("_copy")).distinct()
-    return docs.join(copies, docs[id_column] == copies["_copy"], "left_anti")
+    """One row of each group, with all its columns: the one with the smallest id.
+
+    Of different texts under that id the one with the smallest hash stays, of
+    rows equal in id and text any one.  Rows without an id all stay.
+    """
+    texts = (stored(_grouped(docs, id_column, text_column, shingle_words, max_bits).where("id is not null")
+                    .groupBy("root", "group_id", "id", "text_hash").agg(F.count("*").alias("copies")), "grouped-texts"))
+    least = texts.where("id = group_id")
+    first = least.join(least.groupBy("root").agg(F.min("text_hash").alias("kept_hash")), "root")
+    repeated = first.where("text_hash = kept_hash and copies > 1").select("id", "text_hash")
+    others = texts.where("id > group_id").select("id", "text_hash").union(first.where("text_hash != kept_hash").select("id", "text_hash"))
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, (docs[id_column] == keys["id"]) & (F.xxhash64(docs[text_column]) == keys["text_hash"]), how)
+
+    return joined(others.union(repeated), "left_anti").union(joined(repeated, "left_semi").dropDuplicates([id_column, text_column]))
 
 
 def run_near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm import ann, chat, components, exact_search, lines, mixing, private_data, repeats, sentencepieces, simhash, toxicity
 from fleetlens.llm.nearest import usable_vectors
 
-DOCS = "doc_id long, text string, source string, _cuts string"
+DOCS = "doc_id long, text string, source string, cuts string, place string, id string, text_hash string"
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll larch marsh north ocean pines quartz river stone tidal".split()
 
 
@@ -28,7 +28,7 @@ def docs(spark):
     shared = prose(1, 60)
     texts = [prose(2, 80), prose(2, 80), prose(2, 80) + " end", None, "", "  ", "one", shared, f"{prose(3, 30)} {shared} {prose(4, 30)}",
              "a" * 500, "é" * 300, "first line\nsecond line\nthird line\nfourth line", "x\nfirst line\nsecond line\nthird line\nfourth line\ny", prose(5, 20_000)]
-    return spark.createDataFrame([(i * 3, t, None if i % 4 == 0 else f"s{i % 3}", "kept") for i, t in enumerate(texts)], DOCS).cache()
+    return spark.createDataFrame([(i * 3, t, None if i % 4 == 0 else f"s{i % 3}", *["own"] * 4) for i, t in enumerate(texts)], DOCS).cache()
 
 
 def texts_of(docs) -> dict[int, str]:
@@ -89,7 +89,18 @@ def test_repeated_lines_stay_where_they_first_occur(docs):
                 left += chunk
             seen.add(chunk)
         expected[i] = "\n".join(left)
-    assert texts_of(lines.without_repeated_lines(docs.drop("_cuts"))) == expected
+    assert texts_of(lines.without_repeated_lines(docs)) == expected
+
+
+def test_rows_that_share_an_id(spark):
+    """Repeated rows count once, and different texts under one id are judged apart."""
+    shared = "one line\ntwo lines\nthree lines\nfour lines"
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (1, prose(2, 50)), (2, prose(2, 50)), (2, prose(3, 50)), (None, prose(1, 50))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_per_group(table).collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
+    other = "\n".join(prose(i, 5) for i in range(8))
+    left = lines.without_repeated_lines(spark.createDataFrame([(1, shared), (2, shared), (2, other)], "doc_id long, text string")).collect()
+    assert (1, shared, 0) in left and (2, other, 0) in left and len(left) == 3 and sum(r["removed_lines"] for r in left) > 0
 
 
 def test_every_document_is_mixed_once_and_shares_stay_within_a_block(docs):
