@@ -11,8 +11,9 @@ Phrases decide most strings without looking into them: a smallest hash seen
 once means that nothing repeats, and phrases equal as a whole repeat entirely.
 Only phrases that agree in their smallest hash but differ elsewhere, at the
 edges of repeated passages, are opened: they are parsed again with longer grams,
-and what even then stays open is counted string by string.  All counts are ordinary aggregations that combine before the shuffle, so
-a passage shared by a third of all documents doesn't load one task.
+and what even then stays open is counted string by string.  All counts are
+ordinary aggregations that combine before the shuffle, so a passage shared by a
+third of all documents doesn't load one task.
 """
 
 from __future__ import annotations

@@ -23,5 +23,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder of its own; the files go with the checkpoint folder.
     """
     path = shared_dir(df.sparkSession, "llm", f"{purpose}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
