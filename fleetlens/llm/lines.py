@@ -1,11 +1,10 @@
 """Removal of repeated runs of lines.
 
-A document's lines are grouped into chunks whose boundaries depend on the lines
-themselves: a rolling hash over the last line hashes closes a chunk where it
-hits a fixed residue.  An inserted or deleted line therefore moves only the
-boundaries next to it, and a passage shared by two documents is cut alike in
-both.  Chunks of two or more lines that occur again anywhere are removed, but
-for their first occurrence in order of document id and position.
+Every two neighbouring lines of a document form a window.  A window that also
+occurs earlier, in order of document id and position, is repeated, and
+neighbouring repeated windows join to one run.  A passage of two or more lines
+that an earlier text holds is therefore removed from its first to its last
+line, whatever surrounds it; each line stays at least where it first occurs.
 """
 
 from __future__ import annotations
@@ -14,69 +13,72 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import corpus_table, stored
 
-ROLLING_LINES = 2
-MEAN_LINES = 3
 
+def line_windows(text: str) -> list[str]:
+    """Each line but the last, together with the line after it."""
+    lines = text.split("\n")
+    return [f"{a}\n{b}" for a, b in zip(lines, lines[1:])]
 
-def line_chunks(text: str) -> list[tuple[int, int]]:
-    """(first line, one past the last) of each chunk; together they cover all lines of the text."""
-    hashes = [xxhash.xxh64_intdigest(line.encode()) for line in text.split("\n")]
-    chunks, start = [], 0
-    for i in range(len(hashes)):
-        rolled = 0
-        for h in hashes[max(start, i - ROLLING_LINES + 1):i + 1]:
-            rolled = (rolled * 0x9E3779B97F4A7C15 + h) % (1 << 64)
-        if i + 1 == len(hashes) or i + 1 - start >= ROLLING_LINES and (rolled >> 32) % (MEAN_LINES - ROLLING_LINES + 1) == 0:
-            chunks.append((start, i + 1))
-            start = i + 1
-    return chunks
 
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "first_line", "end_line", "hash", "chunk")}
+        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "line", "hash")}
         for doc, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-            lines = text.split("\n")
-            for start, end in line_chunks(text):
-                if end - start > 1:
-                    chunk = "\n".join(lines[start:end])
-                    for name, value in zip(rows, (doc, text_hash, start, end, xxhash.xxh64_intdigest(chunk.encode()) - (1 << 63), chunk)):
-                        rows[name].append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["first_line"], pa.int32()), pa.array(rows["end_line"], pa.int32()),
-                                          pa.array(rows["hash"], pa.int64()), pa.array(rows["chunk"], pa.string())], list(rows))
-
-
-def repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, text_hash, first_line, end_line) of every multi-line chunk that also occurs earlier in the corpus.
-
-    Hashes find the candidates; a chunk counts as repeated only if its bytes
-    equal those of the first chunk with its hash.  The hash of the whole text
-    tells apart rows that share an id.
+            hashes = [xxhash.xxh64_intdigest(window.encode()) - (1 << 63) for window in line_windows(text)]
+            for name, values in zip(rows, ([doc] * len(hashes), [text_hash] * len(hashes), range(len(hashes)), hashes)):
+                rows[name].extend(values)
+        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["line"], pa.int32()), pa.array(rows["hash"], pa.int64())], list(rows))
+
+
+def _window_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "line", "hash", "is_first", "window")}
+        for doc, text_hash, text, marks in zip(*(column.to_pylist() for column in batch.columns)):
+            windows = line_windows(text)
+            for mark in marks:
+                for name, value in zip(rows, (doc, text_hash, mark["line"], mark["hash"], mark["is_first"], windows[mark["line"]])):
+                    rows[name].append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["line"], pa.int32()), pa.array(rows["hash"], pa.int64()),
+                                          pa.array(rows["is_first"], pa.bool_()), pa.array(rows["window"], pa.string())], list(rows))
+
+
+def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(id, text_hash, first_line, end_line) of every run of lines that also occurs earlier in the corpus.
+
+    Hashes find the candidates; a window counts as repeated only if its bytes
+    equal those of the first window with its hash, and if it doesn't overlap
+    that one.  The hash of the whole text tells apart rows that share an id.
+    Runs of one text don't overlap.
     """
-    texts = docs.select(F.col(id_column).cast("long"), F.xxhash64(text_column), F.col(text_column)).where(docs[id_column].isNotNull() & docs[text_column].isNotNull())
-    chunks = stored(texts.mapInArrow(_chunk_rows, "id long, text_hash long, first_line int, end_line int, hash long, chunk string"), "line-chunks")
-    counted = chunks.groupBy("hash").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")).where("copies > 1")
-    chunks = stored(chunks.join(counted.select("hash"), "hash"), "repeated-chunks")  # the texts of all others stay behind
-    first = (chunks.withColumnRenamed("id", "first_id").join(counted, ["hash", "first_id"]).groupBy("hash", "first_id")
-             .agg(F.min(F.struct("first_line", "text_hash")).alias("at")).select("hash", F.col("first_id").alias("id"), "at.first_line", "at.text_hash"))
-    kept = (chunks.join(first, ["hash", "id", "first_line", "text_hash"])
-            .select("hash", F.struct("id", "first_line", "text_hash").alias("kept"), F.col("chunk").alias("kept_chunk")).dropDuplicates(["hash"]))
-    return (chunks.join(kept, "hash").where("chunk = kept_chunk and struct(id, first_line, text_hash) != kept")
-            .select("id", "text_hash", "first_line", "end_line"))
+    texts = (docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+             .where(F.col("id").isNotNull() & F.col("text").isNotNull()))
+    windows = stored(texts.mapInArrow(_window_hashes, "id long, text_hash long, line int, hash long"), "line-windows")
+    first = (windows.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "line")).alias("first"))
+             .where("copies > 1").select("hash", "first"))
+    marks = (windows.join(first, "hash").withColumn("after", F.expr("if(id = first.id and text_hash = first.text_hash, line - first.line, 2)"))
+             .where("after != 1").groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "hash", F.expr("after = 0").alias("is_first"))).alias("marks")))
+    # Only candidates take their texts along.
+    found = stored(texts.join(marks, ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
+                   .mapInArrow(_window_texts, "id long, text_hash long, line int, hash long, is_first boolean, window string"), "repeated-windows")
+    kept = found.where("is_first").select("hash", F.col("window").alias("kept_window")).dropDuplicates(["hash"])
+    repeated = found.where("not is_first").join(kept, "hash").where("window = kept_window").select("id", "text_hash", "line").distinct()
+    run = F.col("line") - F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("line"))
+    return (repeated.withColumn("run", run).groupBy("id", "text_hash", "run")
+            .agg(F.min("line").alias("first_line"), (F.max("line") + 2).alias("end_line")).drop("run"))
 
 
 def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks cut out of the text, and ``removed_lines`` (int) added or replaced.
+    """``docs`` with repeated runs of lines cut out of the text, and ``removed_lines`` (int) added or replaced.
 
     Every row stays, also one whose text is left empty.  Rows with a NULL id or
     text stay as they are.  Rows equal in id and text count as one document.
     """
-    removed = (repeated_chunks(docs, id_column, text_column).distinct().groupBy("id", "text_hash")
+    removed = (repeated_runs(docs, id_column, text_column).groupBy("id", "text_hash")
                .agg(F.collect_list(F.struct("first_line", "end_line")).alias("cuts")))
     joined = docs.join(removed, (docs[id_column] == removed["id"]) & (F.xxhash64(docs[text_column]) == removed["text_hash"]), "left")
     cuts, whole = removed["cuts"], docs[text_column]

@@ -80,18 +80,25 @@ def test_repeated_byte_strings_match_brute_force(docs):
 
 
 def test_repeated_lines_stay_where_they_first_occur(docs):
-    seen, expected = set(), {}
+    first, expected = {}, {}
     for i, text in sorted(texts_of(docs).items()):
-        left, all_lines = [], text.split("\n")
-        for start, end in lines.line_chunks(text):
-            chunk = tuple(all_lines[start:end])
-            if len(chunk) == 1 or chunk not in seen:
-                left += chunk
-            seen.add(chunk)
-        expected[i] = "\n".join(left)
+        all_lines, cut = text.split("\n"), set()
+        for k, window in enumerate(zip(all_lines, all_lines[1:])):
+            if first.setdefault(window, (i, k)) not in ((i, k), (i, k - 1)):
+                cut |= {k, k + 1}
+        expected[i] = "\n".join(line for k, line in enumerate(all_lines) if k not in cut)
     assert texts_of(lines.without_repeated_lines(docs)) == expected
 
 
+@pytest.mark.parametrize("length", [2, 3, 5])
+def test_a_repeated_passage_goes_whole_whatever_surrounds_it(spark, length):
+    own = [[prose(100 * i + k, 6) for k in range(4)] for i in range(12)]
+    passage = [prose(5000 + k, 6) for k in range(length)]
+    rows = [(i, "\n".join(o[:i % 4] + passage + o[i % 4:])) for i, o in enumerate(own)] + [(50, "same\nsame\nsame"), (51, "\n".join(["again"] * 6))]
+    left = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {0: (rows[0][1], 0), **{i: ("\n".join(own[i]), length) for i in range(1, 12)}, 50: ("same\nsame\nsame", 0), 51: ("again\nagain", 4)}
+
+
 def test_rows_that_share_an_id(spark):
     """Repeated rows count once, and different texts under one id are judged apart."""
     shared = "one line\ntwo lines\nthree lines\nfour lines"
