@@ -37,13 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources by weight."""
-    return in_mixed_order(docs)
+    """All documents, in an order that interleaves the sources by weight; ``position`` holds each one's place."""
+    return in_mixed_order(docs, position_column="position")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents with the piece ids of their texts."""
-    return tokenize(docs, load_vocabulary())
+    """All documents with the piece ids of their texts, sorted by ``position``.
+
+    Stored files are not read in the order of their rows, so the order is made anew from the column.
+    """
+    order = [F.col("position").asc_nulls_last(), F.col("doc_id")]
+    return tokenize(docs.repartitionByRange(*order).sortWithinPartitions(*order), load_vocabulary())
 
 
 STAGES = [

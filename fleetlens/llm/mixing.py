@@ -101,16 +101,19 @@ def _placed(sized: DataFrame, sums: DataFrame, schedule: list[tuple[str | None,
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str | None, float] | None = None, id_column: str = "doc_id",
-                   text_column: str = "text", source_column: str = "source") -> DataFrame:
+                   text_column: str = "text", source_column: str = "source", position_column: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, sorted by their place in the mix; rows without an id come last.
 
     Written out, file after file and row after row hold the sources in their proportions.
+    ``position_column`` names a column (long) to add or replace; sorting by it gives this order
+    again after steps that lose it.  It is NULL for rows without an id.
     """
     places = (mixed_places(docs, weights, id_column, text_column, source_column).groupBy(id_column)
               .agg(F.min(F.struct("slot", "block_offset")).alias("place")))
     order = [places["place"]["slot"].asc_nulls_last(), places["place"]["block_offset"].asc_nulls_last(), docs[id_column]]
     placed = docs.join(places, docs[id_column] == places[id_column], "left")
-    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[c] for c in docs.columns])
+    position = [(places["place"]["slot"] * BLOCK_CHARS + places["place"]["block_offset"]).alias(position_column)] if position_column else []
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select(*[docs[c] for c in docs.columns if c != position_column], *position)
 
 
 def run_mixed_documents(spark: SparkSession, root: str) -> DataFrame:

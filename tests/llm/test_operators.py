@@ -11,8 +11,10 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlens.llm import ann, chat, components, exact_search, lines, mixing, private_data, repeats, sentencepieces, simhash, toxicity
 from fleetlens.llm.nearest import usable_vectors
+from fleetlens.llm.storage import stored
 
 DOCS = "doc_id long, text string, source string, cuts string, place string, id string, text_hash string"
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll larch marsh north ocean pines quartz river stone tidal".split()
@@ -122,6 +124,20 @@ def test_every_document_is_mixed_once_and_shares_stay_within_a_block(docs):
     assert mixed.columns == docs.columns and mixed.count() == docs.count()
 
 
+def test_the_encoded_corpus_keeps_the_mixed_order(spark):
+    """Files of uneven sizes, which Spark reads back largest first."""
+    table = spark.createDataFrame([(i, prose(i, 5 + i * 7 % 300), "en", f"s{i % 3}", 0) for i in range(400)], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = stored(corpus_pipeline.mix_sources(spark, table, ""), "mixed")
+        encoded = stored(corpus_pipeline.encode_pieces(spark, mixed, ""), "encoded")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = [[r["doc_id"] for r in t.orderBy("_metadata.file_name", "_metadata.row_index").select("doc_id").collect()] for t in (mixed, encoded)]
+    assert len(mixed.inputFiles()) > 3 and written[0] == written[1]
+    assert [r["doc_id"] for r in encoded.orderBy("position").collect()] == written[0]
+
+
 def test_pieces_equal_those_of_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
