@@ -13,7 +13,7 @@ from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import gb
 from fleetlens.operators.dedupe import dedupe_vms
 from fleetlens.operators.lookup import attach, one_row_lookup
-from fleetlens.plans.inventory import server_items
+from fleetlens.plans.inventory import hardware_items, server_items
 from fleetlens.plans.sustainability import REPORT_COLUMNS, clean_readings, server_owner_names
 from fleetlens.plans.vm_reports import disk_totals_per_vm
 from fleetlens.sources.tables import Tables
@@ -26,17 +26,21 @@ def vm_owners(vm_info: DataFrame, ci_inventory: DataFrame, companies: DataFrame)
     """Deduplicated VMs with their owning client and the weight of that ownership.
 
     The VM's CMDB server item is chosen as in the inventory (least row per
-    name); its owner name may match several companies, which then share the
-    VM equally (``_weight``), so allocated totals add up to the fleet's.
+    name).  Where it gives no client, the least hardware item of that name
+    with a known company does.  An owner may match several companies, which
+    then share the VM equally (``_weight``), so allocated totals add up to the
+    fleet's.
     """
-    owner = one_row_lookup(server_owner_names(ci_inventory, companies), "name", "_vk",
-                           {"_owner": name_key("_owner")})
-    names = (companies.select(name_key("name").alias("_owner"), F.col("name").alias("Client"))
-             .where(F.col("_owner").isNotNull()))
-    matches = names.groupBy("_owner").agg(F.count("*").alias("_m"))
-    vms = attach(dedupe_vms(vm_info, "_vk"), owner, "_vk")
-    return (vms.join(names, "_owner", "left").join(matches, "_owner", "left")
-            .withColumn("_weight", F.lit(1.0) / F.coalesce("_m", F.lit(1))))
+    named = companies.where(F.col("name").isNotNull())
+    by_name = named.groupBy(name_key("name").alias("_owner")).agg(F.collect_list("name").alias("_server_clients"))
+    by_id = named.groupBy(name_key("sys_id").alias("_company")).agg(F.collect_list("name").alias("_hardware_clients"))
+    server = one_row_lookup(server_owner_names(ci_inventory, companies), "name", "_vk", {"_owner": name_key("_owner")})
+    owned = hardware_items(ci_inventory).join(by_id, name_key("company") == by_id["_company"], "left_semi")
+    hardware = one_row_lookup(owned, "name", "_vk", {"_company": name_key("company")})
+    vms = attach(attach(dedupe_vms(vm_info, "_vk"), server, "_vk"), hardware, "_vk")
+    clients = F.coalesce("_server_clients", "_hardware_clients", F.array(F.lit(None).cast("string")))
+    return (vms.join(by_name, "_owner", "left").join(by_id, "_company", "left").withColumn("_clients", clients)
+            .withColumn("_weight", F.lit(1.0) / F.size("_clients")).withColumn("Client", F.explode("_clients")))
 
 
 def cost_allocation_by_client(vm_info: DataFrame, ci_inventory: DataFrame, companies: DataFrame,

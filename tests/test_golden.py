@@ -229,6 +229,21 @@ def test_cost_allocation_splits_a_vm_between_companies_sharing_a_name(spark):
     assert got == {"Acme": (0.5, 24.0), "ACME ": (0.5, 24.0), "Beta": (1.0, 40.0), None: (1.0, 20.0)}
 
 
+def test_cost_allocation_falls_back_to_the_hardware_owner(spark):
+    vms = table(spark, "vm_info", [{"VMName": f"v{i}", "CPUs": 1, "Cluster": "c1"} for i in range(1, 6)])
+    companies = table(spark, "company_master", [{"sys_id": "a", "name": "Acme"}, {"sys_id": "b", "name": "Beta"}])
+    ci = table(spark, "ci_inventory", [
+        {"sys_id": "1", "ci_class": "server", "name": "v1", "display_company": "Acme"},
+        {"sys_id": "2", "ci_class": "hardware", "name": "v1", "company": "b"},
+        {"sys_id": "3", "ci_class": "hardware", "name": "V2 ", "company": "B"},
+        {"sys_id": "4", "ci_class": "server", "name": "v3", "display_company": "unknown"},
+        {"sys_id": "5", "ci_class": "hardware", "name": "v3", "company": "a"},
+        {"sys_id": "0", "ci_class": "hardware", "name": "v4"},
+        {"sys_id": "6", "ci_class": "hardware", "name": "v4", "company": "b"}])
+    got = {r.Client: r.vms_allocated for r in cost_allocation_by_client(vms, ci, companies, table(spark, "cluster_info", [])).collect()}
+    assert got == {"Acme": 2.0, "Beta": 2.0, None: 1.0}
+
+
 def test_inventory_changes_between_two_snapshots(spark):
     def snapshot(rows, stamp):
         vm_info = table(spark, "vm_info", rows)
