@@ -3,10 +3,10 @@
 A turn is written as ``<|role|>``, a line break, its text and ``<|end|>``.
 Marks inside roles and texts are escaped and can be read back.  A conversation
 longer than the budget becomes several texts: running sums of its turns' tokens
-choose spans of whole turns; each further text repeats the system turn and the
-last turns before it, as far as the history budget reaches.  The loss mask
-lists the assistant texts, each in one training text only: repeated ones are
-left out.
+choose spans of whole turns that fill the budget; each further text repeats the
+system turn and the last turns before it, as far as the history budget and the
+room beside its first new turn reach.  The loss mask lists the assistant texts,
+each in one training text only: repeated ones are left out.
 
 Everything is built from SQL expressions.
 """
@@ -42,6 +42,26 @@ def token_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]")) + 6
 
 
+def _openings(history_tokens: int) -> Column:
+    """Map from the place of each turn that opens a further text to the tokens that lie before its history.
+
+    Goes once over ``turns``, the sorted turns of a conversation.  A turn stays
+    in the current text if it ends within ``full``.  ``recent`` holds where the
+    turns begin that the history budget reaches.
+    """
+    return F.expr(f"""map_from_entries(aggregate(
+        transform(turns, (t, i) -> struct(i + 1 as position, if(i = 0 and t.role = 'system', 0L, cast(t.size as long)) as size)),
+        named_struct('before', 0L, 'full', room, 'recent', cast(array() as array<long>), 'openings', cast(array() as array<struct<position:int,history:long>>)),
+        (s, t) -> if(t.size = 0 or s.before = 0 or s.before + t.size <= s.full,
+            named_struct('before', s.before + t.size, 'full', s.full,
+                         'recent', if(t.size = 0, s.recent, array_append(filter(s.recent, b -> b >= s.before - {history_tokens}), s.before)), 'openings', s.openings),
+            transform(array(coalesce(array_min(filter(s.recent, b -> b >= s.before - {history_tokens} and b >= s.before + t.size - room)), s.before)), history ->
+                named_struct('before', s.before + t.size, 'full', history + room,
+                             'recent', array_append(filter(s.recent, b -> b >= s.before - {history_tokens}), s.before),
+                             'openings', array_append(s.openings, named_struct('position', t.position, 'history', history))))[0]),
+        s -> s.openings))""")
+
+
 def training_texts(turns: DataFrame, tokens: int = TOKENS, history_tokens: int = HISTORY_TOKENS) -> DataFrame:
     """(conv_id, part, text, loss, repeated_turns) for conversations given as conv_id, turn, role and text.
 
@@ -51,23 +71,21 @@ def training_texts(turns: DataFrame, tokens: int = TOKENS, history_tokens: int =
     ones by role and text.  NULL roles and texts count as empty.  Turns are
     never cut, so a single turn over the budget makes a text over the budget.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    all_turns = Window.partitionBy("conv_id")
-    ranked = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-              .withColumn("size", token_count(F.col("text"))).withColumn("position", F.row_number().over(order))
-              .withColumn("system", F.expr("position = 1 and role = 'system'")))
-    before = F.sum(F.when(F.col("system"), 0).otherwise(F.col("size"))).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    room = F.greatest(F.lit(2), tokens - history_tokens - F.max(F.when(F.col("system"), F.col("size")).otherwise(0)).over(all_turns))
-    # Turns that begin in the same half of the room fit together, unless one alone is larger than a half.
-    cells = (ranked.withColumn("before", before).withColumn("half", F.floor(room / 2))
-             .withColumn("large", F.expr("not system and size > half")).withColumn("cell", F.floor(F.col("before") / F.col("half"))))
-    starts = F.expr("not system and position > 1") & ((F.col("cell") != F.lag("cell").over(order)) | F.col("large") | F.lag("large").over(order)) \
-        & ~F.lag("system").over(order)
-    parts = cells.withColumn("part", F.sum(F.when(starts, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    after = Window.partitionBy("conv_id", "part").orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, 0)
-    reach = parts.withColumn("tail", F.sum("size").over(after)).withColumn("last_part", F.max("part").over(all_turns))
-    homes = F.when(F.col("system"), F.sequence(F.lit(0).cast("long"), "last_part")).when(
-        (F.col("tail") <= history_tokens) & (F.col("part") < F.col("last_part")), F.array("part", F.col("part") + 1)).otherwise(F.array("part"))
+    whole = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("size", token_count(F.col("text")))
+             .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "size"))).alias("turns"))
+             .withColumn("room", F.expr(f"{tokens}L - if(turns[0].role = 'system', turns[0].size, 0)")))
+    ranked = (whole.select("conv_id", _openings(history_tokens).alias("openings"), F.posexplode("turns").alias("place", "t"))
+              .select("conv_id", (F.col("place") + 1).alias("position"), "t.role", "t.text", "t.size", F.expr("place = 0 and t.role = 'system'").alias("system"),
+                      F.expr("openings[place + 1]").alias("history")))
+    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    new_size = F.when(F.col("system"), 0).otherwise(F.col("size"))
+    parts = (ranked.withColumn("before", F.sum(new_size).over(so_far) - new_size).withColumn("part", F.count("history").over(so_far))
+             .withColumn("last_part", F.max("part").over(Window.partitionBy("conv_id"))))
+    within_reach = Window.partitionBy("conv_id").orderBy("before").rangeBetween(1, history_tokens)
+    reach = parts.withColumn("next", F.collect_list(F.when(F.col("history").isNotNull(), F.struct("part", "history"))).over(within_reach))
+    homes = F.when(F.col("system"), F.sequence(F.lit(0).cast("long"), "last_part")).otherwise(
+        F.concat(F.array("part"), F.expr("transform(filter(next, n -> n.history <= before), n -> n.part)")))
     head = F.concat(F.lit("<|"), escaped(F.col("role")), F.lit("|>\n"))
     written = (reach.select("conv_id", "position", "role", F.col("part").alias("home"), head.alias("head"), escaped(F.col("text")).alias("body"), F.explode(homes).alias("part"))
                .withColumn("length", F.length("head") + F.length("body") + len(END)))

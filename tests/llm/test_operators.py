@@ -192,6 +192,29 @@ def test_conversations_read_back(spark):
         assert r["loss_sha256"] == hashlib.sha256("".join(b for a, b in mine if a == "assistant").encode()).hexdigest()
 
 
+def test_conversations_are_split_only_over_the_budget_and_fill_it(spark):
+    """Made-up turns of given token counts, compared with a turn-by-turn packing."""
+    rng = np.random.default_rng(5)
+    sizes = {1: [50, 50], 2: [50, 51], 3: [90, 10, 95, 7, 100, 120, 8, 8, 90], 4: [7] * 40, **{i: rng.integers(7, 60, 60).tolist() for i in range(5, 12)}}
+    rows, expected = [], {}
+    for conv, counts in sizes.items():
+        system = 10 if conv % 2 == 0 and conv > 2 else 0
+        written = [f"<|user|>\n{'w ' * (n - 7)}t{i}<|end|>\n" for i, n in enumerate(counts)]
+        rows += [(conv, -1, "system", "a b c d")] * (system > 0) + [(conv, i, "user", "w " * (n - 7) + f"t{i}") for i, n in enumerate(counts)]
+        texts: list[list[int]] = [[]]
+        for i, n in enumerate(counts):
+            if texts[-1] and sum(counts[j] for j in texts[-1]) + n > 100 - system:
+                first = i
+                while first and sum(counts[first - 1:i]) <= min(20, 100 - system - n):
+                    first -= 1
+                texts.append(list(range(first, i)))
+            texts[-1].append(i)
+        expected |= {(conv, part): "<|system|>\na b c d<|end|>\n" * (system > 0) + "".join(written[j] for j in text) for part, text in enumerate(texts)}
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {(r["conv_id"], r["part"]): r["text"] for r in chat.training_texts(table, 100, 20).collect()} == expected
+    assert (1, 1) not in expected and (2, 1) in expected
+
+
 def test_toxicity_on_held_out_texts():
     texts = [prose(i, 60) + (" vile rotten vile" if i % 2 else "") for i in range(200)]
     toxic = np.arange(200) % 2
