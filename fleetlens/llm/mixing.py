@@ -24,7 +24,8 @@ from pyspark.sql.window import Window
 
 from fleetlens.llm.storage import corpus_table, stored
 
-BLOCK_CHARS = 1_000_000
+#: Small beside any source, so that small corpora are interleaved too; the schedule doesn't grow with the number of blocks.
+BLOCK_CHARS = 20_000
 PARTS = 1024
 SLOTS_PER_CYCLE = 1000
 EXPONENT = 0.5

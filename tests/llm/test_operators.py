@@ -124,6 +124,13 @@ def test_every_document_is_mixed_once_and_shares_stay_within_a_block(docs):
     assert mixed.columns == docs.columns and mixed.count() == docs.count()
 
 
+def test_small_sources_are_interleaved(spark):
+    table = spark.range(300).selectExpr("id as doc_id", "repeat('x', 2000) as text", "concat('s', id % 3) as source")
+    order = [r["source"] for r in mixing.mixed_places(table).orderBy("slot", "block_offset").collect()]
+    for n in range(1, 301):
+        assert all(abs(order[:n].count(s) - n / 3) <= 11 for s in ("s0", "s1", "s2"))
+
+
 def test_the_encoded_corpus_keeps_the_mixed_order(spark):
     """Files of uneven sizes, which Spark reads back largest first."""
     table = spark.createDataFrame([(i, prose(i, 5 + i * 7 % 300), "en", f"s{i % 3}", 0) for i in range(400)], "doc_id long, text string, lang string, source string, n_chars long")
