@@ -29,6 +29,12 @@ DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 
+#: Letters and digits of an IBAN by country code, also of countries that use IBANs without being in the registry.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 #: Words that announce each kind, in English, German, French and Spanish.
 CONTEXT = {
     "email": re.compile(r"\b(?:e-?mail|contact|kontakt|correo|courriel)\b", re.I),
@@ -70,6 +76,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the length that their country prescribes; the pattern may also take in what follows or precedes a number."""
+    m = IBAN.search(text)
+    while m:
+        signs = [i for i in range(*m.span()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(m[0][:2], 0)
+        end = signs[length - 1] + 1 if 0 < length <= len(signs) else 0
+        if end and (end == m.end() or text[end] == " ") and mod_97(text[m.start():end].replace(" ", "")):
+            yield m.start(), end
+        else:
+            end = m.start() + 1
+        m = IBAN.search(text, end)
+
+
 def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern and checksum or number range agree."""
     for start, end in _emails(text):
@@ -87,9 +107,8 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
 
 
 def private_spans(text: str | None) -> list[tuple[str, int, int, float]]:

@@ -186,6 +186,15 @@ def test_private_data():
     assert private_data.private_spans(None) == [] and private_data.private_spans("@" * 100_000 + "1" * 100_000) == []
 
 
+@pytest.mark.parametrize("iban", ["ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68539007547034", "DE89370400440532013000"])
+def test_ibans_among_other_words_in_capitals(iban):
+    """Published sample numbers, not real accounts."""
+    for text in (iban, f"{iban} BIC", f"{iban} BANK 2024", f"AB12 {iban}", f"{iban} {iban}", f"{iban}."):
+        found = [text[start:end] for kind, start, end, _ in private_data.private_spans(text) if kind == "iban"]
+        assert found == [iban] * text.count(iban)
+    assert not [s for s in private_data.private_spans(iban + "X") if s[0] == "iban"]
+
+
 def test_conversations_read_back(spark):
     odd = "\\ \\s <|end|>\n |> <|user|> <\\p|"
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", odd), (1, 2, "assistant", odd), (1, 3, "user", None), (1, 4, "assistant", "word " * 50), (1, 5, None, "x"),
