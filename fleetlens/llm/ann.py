@@ -8,7 +8,7 @@ until the estimated chance to have found it reaches a target.  Candidates of
 all tables are merged and ranked by their exact cosine.
 
 The estimate needs the cosine of a typical far-off neighbour, which is measured
-on a bounded sample; every row is indexed.  Equal vectors are indexed once, so
+for a few sampled rows against all others; every row is indexed.  Equal vectors are indexed once, so
 a vector that a third of all rows share fills no bucket.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,7 @@ TABLES = 2
 WIDTH = 1.5
 ROWS_PER_BUCKET = 2000
 SUCCESS = 0.97
-SAMPLE_QUERIES, SAMPLE_ROWS = 200, 10_000
+SAMPLE_QUERIES = 200
 
 
 @dataclass
@@ -89,39 +90,55 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return unit(left) @ unit(right).T
 
 
-def typical_cosine(rows: DataFrame, k: int) -> float:
-    """Lower quartile of the cosine of the k-th neighbour, within a sample of rows chosen by a hash of their ids."""
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toPandas()
-    if len(sample) <= k + 1:
-        return 0.0
-    vectors = np.stack(sample["vector"])
-    near = -np.partition(-cosines(vectors[:SAMPLE_QUERIES], vectors), k, axis=1)[:, k]
-    return float(np.clip(np.quantile(near, 0.25), 0.0, 0.999))
+def typical_cosines(rows: DataFrame, k: int) -> dict[int, float]:
+    """By vector length, the lower quartile of the cosine of the k-th neighbour among all ``rows``.
+
+    Measured for ``SAMPLE_QUERIES`` rows chosen by a hash of their ids, whose
+    vectors go to every task; a length that isn't among them is left out.
+    """
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES).toPandas()["vector"]
+    sample = {length: np.stack(part) for length, part in chosen.groupby(chosen.map(len))}
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for length, part in batch["vector"].groupby(batch["vector"].map(len)):
+                if length in sample:
+                    scores = np.sort(cosines(sample[length], np.stack(part)), axis=1)[:, -k - 1:]
+                    yield pd.DataFrame({"length": length, "query": np.repeat(np.arange(len(scores)), scores.shape[1]), "cosine": scores.ravel()})
+
+    best = Window.partitionBy("length", "query").orderBy(F.desc("cosine"))
+    found = (rows.select("vector").mapInPandas(near, "length int, query int, cosine double").withColumn("rank", F.row_number().over(best))
+             .where(F.col("rank") == k + 1).groupBy("length").agg(F.percentile("cosine", 0.25).alias("cosine")))
+    return {r["length"]: min(max(r["cosine"], 0.0), 0.999) for r in found.collect()}
 
 
 def nearest_by_cosine(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score) with up to ``k`` neighbours of largest cosine found for each query.
 
-    Both tables hold vec_id and vector, all of one length; zero vectors take no
-    part and a query doesn't match its own id.  Ties go to the smaller id.
+    Both tables hold vec_id and vector; vectors are only compared with those of
+    their length.  Zero vectors take no part and a query doesn't match its own
+    id.  Ties go to the smaller id.
     """
     queries, rows = (df.where(F.exists("vector", lambda x: x != 0)) for df in (queries, rows))
     copies = Window.partitionBy("vector").orderBy("vec_id")
     same = stored(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
                   .withColumn("first_id", F.min("vec_id").over(copies)), "distinct-vectors")
     distinct = same.where("copy = 1").select("vec_id", "vector")
-    count, dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not count:
-        return queries.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    hashes = max(1, round(math.log(max(1, count / ROWS_PER_BUCKET), 3)))
-    hashing = ProbedHash.drawn(dimensions, hashes, typical_cosine(distinct, k))
+    counts, cosine = distinct.groupBy(F.size("vector").alias("length")).count().collect(), typical_cosines(distinct, k)
+    hashing = {length: ProbedHash.drawn(length, max(1, round(math.log(max(1, count / ROWS_PER_BUCKET), 3))), cosine.get(length, 0.0))
+               for length, count in counts}
+
+    def units(vectors: pd.Series) -> np.ndarray:
+        scaled = np.stack([v / np.abs(v).max() for v in vectors])
+        return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
     def buckets(vectors: pd.Series, probe: bool) -> pd.Series:
-        units = [v / np.abs(v).max() for v in vectors]
-        units = [v / np.linalg.norm(v) for v in units]
-        if probe:
-            return pd.Series([hashing.probes(v) for v in units], dtype=object)
-        return pd.Series([["/".join(map(str, [t, *c])) for t, c in enumerate(cells)] for cells in hashing.cells(np.stack(units))] if units else [], dtype=object)
+        found = [pd.Series(dtype=object)]
+        for length, part in vectors[vectors.map(len).isin(list(hashing))].groupby(vectors.map(len)):
+            own = hashing[length]
+            names = map(own.probes, units(part)) if probe else (["/".join(map(str, [t, *c])) for t, c in enumerate(cells)] for cells in own.cells(units(part)))
+            found.append(pd.Series([[f"{length}:{name}" for name in visited] for visited in names], index=part.index, dtype=object))
+        return pd.concat(found).reindex(vectors.index)
 
     @F.pandas_udf("array<string>")
     def own_buckets(vectors: pd.Series) -> pd.Series:
@@ -133,7 +150,7 @@ def nearest_by_cosine(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
 
     asked = queries.select(F.explode(probed_buckets("vector")).alias("group"), F.col("vec_id").alias("query_id"), "vector")
     indexed = distinct.select(F.explode(own_buckets("vector")).alias("group"), "vec_id", "vector")
-    near = tile_matches(asked, indexed, k, cosines, "double").select("query_id", "vec_id", "score").distinct()
+    near = tile_matches(asked, indexed, k, cosines, "double")[0].select("query_id", "vec_id", "score").distinct()
     own = queries.select(F.col("vec_id").alias("query_id"), "vector").join(distinct.withColumnRenamed("vec_id", "first_id"), "vector")
     found = (near.withColumnRenamed("vec_id", "first_id").unionByName(own.select("query_id", "first_id", F.lit(1.0).alias("score")))
              .groupBy("query_id", "first_id").agg(F.max("score").alias("score"))

@@ -1,7 +1,8 @@
 """Formatting conversations as training texts of bounded size.
 
-A turn is written as ``<|role|>``, a line break, its text and ``<|end|>``.
-Marks inside roles and texts are escaped and can be read back.  A conversation
+A turn is written as ``<|role|>``, a line break, its text and an end mark.
+Marks inside roles and texts are escaped and can be read back; the end mark
+holds a backslash that escaping never leaves, so no role can spell it.  A conversation
 longer than the budget becomes several texts: running sums of its turns' tokens
 choose spans of whole turns that fill the budget; each further text repeats the
 system turn and the last turns before it, as far as the history budget and the
@@ -19,7 +20,7 @@ from pyspark.sql.window import Window
 
 TOKENS = 2048
 HISTORY_TOKENS = 256
-END = "<|end|>\n"
+END = "<|\\end|>\n"
 
 #: What stands for the escape sign and for the two halves of a mark; read back from last to first.
 ESCAPES = [("\\", "\\s"), ("<|", "<\\p|"), ("|>", "|\\q>")]
@@ -99,7 +100,7 @@ def training_texts(turns: DataFrame, tokens: int = TOKENS, history_tokens: int =
 
 def read_turns(text: Column, repeated_turns: Column) -> Column:
     """Array of (role, text) that a training text adds to the earlier ones."""
-    written = F.split(text, r"<\|end\|>\n", -1)
+    written = F.split(text, r"<\|\\end\|>\n", -1)
     new = F.slice(written, repeated_turns + 1, F.size(written) - 1 - repeated_turns)
     return F.transform(new, lambda t: F.struct(unescaped(F.substring_index(F.substring(t, 3, 2**31 - 1), "|>\n", 1)).alias("role"),
                                                unescaped(F.substring(t, F.instr(t, "|>\n") + 3, F.length(t))).alias("text")))

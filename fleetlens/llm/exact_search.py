@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.nearest import ROW_TILE, merged, tile_matches, usable_vectors
+from fleetlens.llm.nearest import merged, tile_matches, usable_vectors, whole_components
 from fleetlens.llm.storage import corpus_table
 
 MATCHES = 20
@@ -36,14 +36,13 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     only compared with their own kind.
     """
     by_length = F.size("vector").alias("group")
-    lists = rows.groupBy(by_length).agg(F.ceil(F.count("*") / ROW_TILE).alias("n")).agg(F.max("n")).first()[0] or 0
-    found = tile_matches(queries.select(by_length, F.col("vec_id").alias("query_id"), "vector"), rows.select(by_length, "vec_id", "vector"),
-                         k, whole_products, "long")
+    found, lists = tile_matches(queries.select(by_length, F.col("vec_id").alias("query_id"), "vector"), rows.select(by_length, "vec_id", "vector"),
+                                k, whole_products, "long")
     return merged(found, k, lists)
 
 
 def run_exact_inner_product_search(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best matches of every twentieth vector among all others, on components scaled by 64 and rounded down."""
     rows = usable_vectors(corpus_table(spark, root, "embeddings", "vec_id", "embedding"), "vec_id", "embedding")
-    rows = rows.withColumn("vector", F.transform("vector", lambda x: F.rint(x * 64 - F.pmod(x * 64, F.lit(1.0)))))
+    rows = rows.withColumn("vector", whole_components("vector", 64))
     return exact_top_k(rows.where("vec_id % 20 = 0"), rows, MATCHES)

@@ -196,9 +196,9 @@ def test_ibans_among_other_words_in_capitals(iban):
 
 
 def test_conversations_read_back(spark):
-    odd = "\\ \\s <|end|>\n |> <|user|> <\\p|"
+    odd = "\\ \\s <|end|>\n |> <|user|> <\\p| <|\\end|>\n"
     turns = [(1, 0, "system", "be brief"), (1, 1, "user", odd), (1, 2, "assistant", odd), (1, 3, "user", None), (1, 4, "assistant", "word " * 50), (1, 5, None, "x"),
-             (2, 0, "assistant", "alone")] + [(3, i, "assistant" if i % 2 else "user", f"turn {i}") for i in range(200)]
+             (2, 0, "assistant", "alone"), (4, 0, "end", "x"), (4, 1, "\\end", "y"), (4, 2, "assistant", "<")] + [(3, i, "assistant" if i % 2 else "user", f"turn {i}") for i in range(200)]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     assert chat.training_texts(table, 60, 12).where("conv_id = 3").count() > 5
     for r in chat.formatted_digests(table).collect():
@@ -215,7 +215,7 @@ def test_conversations_are_split_only_over_the_budget_and_fill_it(spark):
     rows, expected = [], {}
     for conv, counts in sizes.items():
         system = 10 if conv % 2 == 0 and conv > 2 else 0
-        written = [f"<|user|>\n{'w ' * (n - 7)}t{i}<|end|>\n" for i, n in enumerate(counts)]
+        written = [f"<|user|>\n{'w ' * (n - 7)}t{i}{chat.END}" for i, n in enumerate(counts)]
         rows += [(conv, -1, "system", "a b c d")] * (system > 0) + [(conv, i, "user", "w " * (n - 7) + f"t{i}") for i, n in enumerate(counts)]
         texts: list[list[int]] = [[]]
         for i, n in enumerate(counts):
@@ -225,7 +225,7 @@ def test_conversations_are_split_only_over_the_budget_and_fill_it(spark):
                     first -= 1
                 texts.append(list(range(first, i)))
             texts[-1].append(i)
-        expected |= {(conv, part): "<|system|>\na b c d<|end|>\n" * (system > 0) + "".join(written[j] for j in text) for part, text in enumerate(texts)}
+        expected |= {(conv, part): f"<|system|>\na b c d{chat.END}" * (system > 0) + "".join(written[j] for j in text) for part, text in enumerate(texts)}
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert {(r["conv_id"], r["part"]): r["text"] for r in chat.training_texts(table, 100, 20).collect()} == expected
     assert (1, 1) not in expected and (2, 1) in expected
