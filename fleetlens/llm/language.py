@@ -27,6 +27,7 @@ WARM_UP = 16
 WINDOWS_AT_ONCE = 2048
 PER_LANGUAGE = 400
 PIECE_CHARS = 400
+SHARES = 64
 #: A byte that UTF-8 never uses: it stands for what lies outside a text and leaves the state as it is.
 OUTSIDE = 255
 
@@ -204,12 +205,17 @@ def learn(docs: DataFrame, per_language: int = PER_LANGUAGE, piece_chars: int =
 
     Documents and the places of their pieces are chosen by a hash of the id.
     Held-out documents, NULL languages and pieces without a letter take no part.
+    The choice is made among shares of the input first, so that no task sorts
+    the candidates of all files.
     """
     place = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.greatest(F.lit(1), F.length("text") - piece_chars + 1)).cast("int") + 1
     pieces = (docs.where(~F.coalesce(held_out(), F.lit(False)) & F.col("lang").isNotNull())
               .select("doc_id", "lang", F.substring("text", place, F.lit(piece_chars)).alias("piece")).where(F.col("piece").rlike(r"\p{L}")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "piece")
-    sample = pieces.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language).orderBy("lang", "rank").toPandas()
+    pieces = pieces.withColumn("share", F.spark_partition_id() % SHARES)
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id", "piece")
+        pieces = pieces.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    sample = pieces.orderBy("lang", "rank").toPandas()
     return train(sample["piece"].tolist(), sample["lang"].tolist())
 
 
