@@ -76,6 +76,15 @@ SUSTAINABILITY_READINGS = _schema(
     ("energy_kwh", D), ("carbon_kg", D), ("unit", S), ("source_system", S),
 )
 
+SERVICE_OFFERINGS = _schema(
+    ("OfferingID", S), ("OfferingName", S), ("ServiceTier", S), ("OfferingStatus", S), ("MonthlyPrice", D),
+)
+
+VM_HISTORY = _schema(
+    ("ImportDate", TS), ("VMName", S), ("PowerState", S), ("CPUs", I), ("VM_Memory_GB", L), ("VM_Provisioned_GB", L),
+    ("Cluster", S), ("VMHost", S), ("OS", S), ("ToolsVersion", S), ("Server_HardwareStatus", S),
+)
+
 INVENTORY_SCHEMAS: dict[str, StructType] = {
     "cluster_info": CLUSTER_INFO,
     "company_master": COMPANY_MASTER,
@@ -91,6 +100,9 @@ INVENTORY_SCHEMAS: dict[str, StructType] = {
     "sustainability_readings": SUSTAINABILITY_READINGS,
 }
 
+# All tables that jobs load: the inventory exports, the service catalogue and the stored inventory slices.
+TABLE_SCHEMAS = INVENTORY_SCHEMAS | {"service_offerings": SERVICE_OFFERINGS, "vm_history": VM_HISTORY}
+
 # The 53 published columns of the VM inventory snapshot, in order.
 VM_INVENTORY_COLUMNS = [
     "ImportDate", "VMName", "PowerState", "TemplateFlag", "ConfigStatus", "ChangeVersion", "CreateDate",

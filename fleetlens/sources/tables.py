@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetlens.sources.schemas import INVENTORY_SCHEMAS
+from fleetlens.sources.schemas import TABLE_SCHEMAS
 
 
 class MissingColumnsError(ValueError):
@@ -44,7 +44,7 @@ def load_table(spark: SparkSession, root: str | None, name: str, check: bool = T
     and a missing column raises :class:`MissingColumnsError` instead of turning
     into a column of NULLs.
     """
-    schema = INVENTORY_SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     if check:
         missing = missing_columns(stored_columns(spark, root, name), schema)
         if missing:
@@ -63,7 +63,7 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in INVENTORY_SCHEMAS:
+        if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = load_table(self.spark, self.root, name)
@@ -76,7 +76,7 @@ def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = 6
     A table stored as a single file is streamed from its folder with a file
     name filter, since the file source watches folders.
     """
-    schema = INVENTORY_SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     path = table_path(root, name)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_local_file(path):

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["cluster_info", "company_master", "host_info", "host_hba", "datastore_info", "vm_info", "vm_disk",
-          "vm_config", "vm_network", "ci_inventory", "service_records", "sustainability_readings"]
+          "vm_config", "vm_network", "ci_inventory", "service_records", "sustainability_readings", "service_offerings", "vm_history"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

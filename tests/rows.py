@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.sources.schemas import INVENTORY_SCHEMAS
+from fleetlens.sources.schemas import TABLE_SCHEMAS
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    schema = INVENTORY_SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     unknown = {k for r in rows for k in r} - set(schema.fieldNames())
     assert not unknown, f"{name} has no columns {unknown}"
     return spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
