@@ -17,19 +17,32 @@ INT_TEXT = r"^[+-]?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def int_text(c: ColumnOrName, blank_as_zero: bool = True) -> Column:
-    """Integer stored as text: spaces trimmed, blank is 0 (or NULL), other text NULL."""
+def _or_stop(text: Column, parsed: Column, kind: str) -> Column:
+    """``parsed``, but text that gives no number stops the job instead of becoming NULL."""
+    error = F.raise_error(F.concat(F.lit(f"not a readable {kind}: '"), text, F.lit("'")))
+    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(error)
+
+
+def int_text(c: ColumnOrName, blank_as_zero: bool = True, strict: bool = False) -> Column:
+    """Integer stored as text: spaces trimmed, blank is 0 (or NULL), other text NULL.
+
+    With ``strict`` other text stops the job that reads it.
+    """
     t = F.trim(col(c))
     parsed = F.when(t.rlike(INT_TEXT), t.try_cast("int"))
+    if strict:
+        parsed = F.when(t != "", _or_stop(t, parsed, "integer"))
     if blank_as_zero:
         return F.when(t == "", F.lit(0)).otherwise(parsed)
     return parsed
 
 
-def number_text(c: ColumnOrName) -> Column:
-    """Decimal number stored as text: spaces trimmed, blank is 0, other text NULL."""
+def number_text(c: ColumnOrName, strict: bool = False) -> Column:
+    """Decimal number stored as text: spaces trimmed, blank is 0, other text NULL (or, with ``strict``, stops the job)."""
     t = F.trim(col(c))
     parsed = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+    if strict:
+        parsed = F.when(t != "", _or_stop(t, parsed, "number"))
     return F.when(t == "", F.lit(0.0)).otherwise(parsed)
 
 

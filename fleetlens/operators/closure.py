@@ -1,12 +1,12 @@
 """Transitive closure of a parent relation with shortest distances.
 
-Breadth-first and semi-naive: each round extends only the pairs found in the
-previous round by one edge, removes pairs already known, and stops when a
-round finds nothing new.  The number of rounds is the longest shortest path,
-not the number of rows.  Every round is checkpointed to the shared checkpoint
-folder, so the lineage stays one round deep and a lost executor recomputes at
-most one round.  A parent with very many children is a skewed join key; the
-adaptive skew-join split handles it.
+Paths double in each round: once all pairs up to distance ``reach`` are known,
+the pairs exactly ``reach`` apart are extended by every known pair, which gives
+all pairs up to twice that distance.  A hierarchy of 12 levels takes four
+rounds.  Every round is checkpointed to the shared checkpoint folder, so the
+lineage stays one round deep and a lost executor recomputes at most one round.
+A parent with very many children is a skewed join key; the adaptive skew-join
+split handles it.
 """
 
 from __future__ import annotations
@@ -20,26 +20,21 @@ from fleetlens.sources.sinks import checkpoint_root
 
 
 def transitive_closure(edges: DataFrame, child: str = "child", parent: str = "parent") -> DataFrame:
-    """All (child, ancestor, depth) pairs reachable along ``edges``, with the smallest depth.
+    """All (node, ancestor, depth) pairs reachable along ``edges``, with the smallest depth.
 
     ``edges`` holds distinct (child, parent) pairs without NULLs.  A node that
-    reaches itself appears with the length of its shortest cycle; paths stop at
-    pairs already reached, so cycles end.
+    reaches itself appears with the length of its shortest cycle.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(child).alias("_via"), F.col(parent).alias("_next")).checkpoint()
-    level = e.select(F.col("_via").alias("node"), F.col("_next").alias("ancestor"))
-    levels = [level.withColumn("depth", F.lit(1))]
-    depth = 1
+    found = [edges.select(F.col(child).alias("node"), F.col(parent).alias("ancestor"), F.lit(1).alias("depth")).checkpoint()]
+    reach = 1
     while True:
-        known = reduce(DataFrame.unionByName, [lv.select("node", "ancestor") for lv in levels])
-        step = (level.join(e, level["ancestor"] == e["_via"])
-                .select("node", F.col("_next").alias("ancestor")).distinct()
-                .join(known, ["node", "ancestor"], "left_anti")
-                .checkpoint())
-        if step.isEmpty():
-            break
-        depth += 1
-        levels.append(step.withColumn("depth", F.lit(depth)))
-        level = step
-    return reduce(DataFrame.unionByName, levels)
+        known = reduce(DataFrame.unionByName, found)
+        farthest = found[-1].where(F.col("depth") == reach).select("node", F.col("ancestor").alias("_via"))
+        beyond = known.select(F.col("node").alias("_via"), "ancestor", (F.col("depth") + reach).alias("depth"))
+        longer = (farthest.join(beyond, "_via").groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
+                  .join(known, ["node", "ancestor"], "left_anti").checkpoint())
+        if longer.isEmpty():
+            return known
+        found.append(longer)
+        reach *= 2

@@ -17,6 +17,7 @@ from fleetlens.sources.tables import Tables
 
 ATTRIBUTES = ["Device", "WorldwideName", "Status"]
 PREFIX = "vHBA"
+PAGE_SLOTS = 16
 
 
 def kept_adapters(host_hba: DataFrame) -> DataFrame:
@@ -58,6 +59,20 @@ def host_hba_pivot(host_hba: DataFrame, slots: int | None = None) -> DataFrame:
                                      for i in range(1, slots + 1) for a in ATTRIBUTES])
 
 
+def host_hba_pivot_fixed_width(host_hba: DataFrame, slots: int = PAGE_SLOTS) -> DataFrame:
+    """The pivot with the same columns for any input: ``slots`` adapters a row, and further pages for hosts with more.
+
+    Page 1 holds the first ``slots`` adapters of a host, page 2 the next ones,
+    and so on.  Since a host's adapters may fill many rows, they are numbered
+    without being gathered in one task.
+    """
+    place = F.col("_n") - 1
+    numbered = (number_rows(kept_adapters(host_hba), "HostName", slot_order(), "_n")
+                .withColumns({"page": (F.floor(place / slots) + 1).cast("int"), "_slot": place % slots + 1}))
+    return numbered.groupBy("HostName", "page").agg(*[
+        F.max(F.when(F.col("_slot") == i, F.col(a))).alias(f"{PREFIX}{a}_{i}") for i in range(1, slots + 1) for a in ATTRIBUTES])
+
+
 def hba_attribute_rows(host_hba: DataFrame) -> DataFrame:
     """The long form of the pivot: one (HostName, Col, Value) row per slot and attribute, NULLs kept."""
     numbered = number_rows(kept_adapters(host_hba), "HostName", slot_order(), "slot")
@@ -96,6 +111,10 @@ def run_host_hba_pivot(spark: SparkSession, source: str | None) -> DataFrame:
     return host_hba_pivot(Tables(spark, source).host_hba)
 
 
+def run_host_hba_pivot_fixed_width(spark: SparkSession, source: str | None) -> DataFrame:
+    return host_hba_pivot_fixed_width(Tables(spark, source).host_hba)
+
+
 def run_hba_attribute_rows(spark: SparkSession, source: str | None) -> DataFrame:
     return hba_attribute_rows(Tables(spark, source).host_hba)
 

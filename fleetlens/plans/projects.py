@@ -37,12 +37,15 @@ def active_items(ci_inventory: DataFrame) -> DataFrame:
     return server_items(ci_inventory).where(status.isNotNull() & (status != "retired"))
 
 
-def project_resources(ci_inventory: DataFrame) -> DataFrame:
-    """CPU and memory totals per project id and site type, retired items left out."""
+def project_resources(ci_inventory: DataFrame, strict: bool = False) -> DataFrame:
+    """CPU and memory totals per project id and site type, retired items left out.
+
+    With ``strict`` a CPU or memory text that is no number stops the job.
+    """
     return (with_project_keys(active_items(ci_inventory))
             .groupBy(*GROUP)
-            .agg(F.sum(int_text("VM_CPUs")).cast("bigint").alias("Total_CPU"),
-                 F.sum(number_text("VM_Memory_GB")).alias("Total_Memory_GB")))
+            .agg(F.sum(int_text("VM_CPUs", strict=strict)).cast("bigint").alias("Total_CPU"),
+                 F.sum(number_text("VM_Memory_GB", strict)).alias("Total_Memory_GB")))
 
 
 def project_capacity_scores(totals: DataFrame, cpu_weight: float = 1.0, memory_weight: float = 0.25,

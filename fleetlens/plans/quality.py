@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import name_key
-from fleetlens.functions.text import host_short_name
+from fleetlens.functions.text import host_short_name, int_text, number_text
 from fleetlens.operators.dedupe import distinct_rows
 from fleetlens.plans.inventory import server_items
 from fleetlens.sources.schemas import INVENTORY_SCHEMAS
@@ -16,6 +16,10 @@ from fleetlens.sources.sinks import replace_table, shared_dir, source_tag
 from fleetlens.sources.tables import MissingColumnsError, Tables, load_table, missing_columns, stored_columns
 
 
+class UnreadableNumbersError(ValueError):
+    """Text that should be a number but is not."""
+
+
 def inventory_input_validation(spark: SparkSession, source: str | None, fail_on_missing: bool = True) -> DataFrame:
     """One row per inventory table: its row count and the required columns it lacks.
 
@@ -96,6 +100,31 @@ def cmdb_servers_without_vm(ci_inventory: DataFrame, vm_info: DataFrame, host_in
             .select("sys_id", "name", "InstallStatus"))
 
 
+def inventory_number_check(host_info: DataFrame, ci_inventory: DataFrame, strict: bool = False) -> DataFrame:
+    """Texts in the host and CMDB exports that should be numbers but are not, with the rows that hold them.
+
+    Reports leave such values out of their totals.  Blank text is fine.  With
+    ``strict`` any such text raises :class:`UnreadableNumbersError`; reports
+    with a ``strict`` parameter of their own stop while they read it.
+    """
+    def unreadable(df: DataFrame, table: str, **parsed: F.Column) -> DataFrame:
+        checks = [F.when((F.trim(name) != "") & number.isNull(), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
+                  for name, number in parsed.items()]
+        return df.select(F.lit(table).alias("table_name"), F.explode(F.array_compact(F.array(*checks))).alias("c"))
+
+    found = unreadable(host_info, "host_info", NumCPU=int_text("NumCPU")).unionByName(
+        unreadable(server_items(ci_inventory), "ci_inventory", VM_CPUs=int_text("VM_CPUs"), VM_Memory_GB=number_text("VM_Memory_GB")))
+    report = found.groupBy("table_name", "c.column_name", "c.value").agg(F.count("*").alias("row_count"))
+    if strict and (first := report.take(3)):
+        raise UnreadableNumbersError(f"unreadable numbers, among them {[tuple(r) for r in first]}")
+    return report
+
+
+def run_inventory_number_check(spark: SparkSession, source: str | None, strict: bool = False) -> DataFrame:
+    t = Tables(spark, source)
+    return inventory_number_check(t.host_info, t.ci_inventory, strict)
+
+
 def run_inventory_input_validation(spark: SparkSession, source: str | None) -> DataFrame:
     return inventory_input_validation(spark, source)
 
