@@ -14,14 +14,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import datastore_name, gb, short_host, storage_bay
 from fleetlens.operators.dedupe import dedupe_vms
 from fleetlens.operators.lookup import attach, one_row_lookup
 from fleetlens.sources.schemas import VM_INVENTORY_COLUMNS
-from fleetlens.sources.sinks import replace_slices, replace_table, shared_dir, source_tag
+from fleetlens.sources.sinks import replace_table, shared_dir, source_tag
 from fleetlens.sources.tables import Tables
 
 SLICE = "snapshot_slice"
@@ -148,12 +147,11 @@ def vm_inventory(vm_info: DataFrame, vm_disk: DataFrame | None, vm_config: DataF
 def append_inventory_slice(snapshot: DataFrame, history_path: str, slice_label: str) -> DataFrame:
     """Stores ``snapshot`` as the slice ``slice_label`` of the history table and returns that slice.
 
-    Earlier slices stay untouched; writing the same label again replaces it.
+    Each slice is a folder of its own, as of a table partitioned by slice.
+    Other slices stay untouched; writing the same label again replaces the
+    slice, also by an empty one.
     """
-    replace_slices(snapshot.withColumn(SLICE, F.lit(slice_label)), history_path, SLICE)
-    schema = StructType([*snapshot.schema.fields, StructField(SLICE, StringType())])
-    stored = snapshot.sparkSession.read.schema(schema).parquet(history_path)
-    return stored.where(F.col(SLICE) == slice_label).drop(SLICE)
+    return replace_table(snapshot, f"{history_path}/{SLICE}={slice_label}")
 
 
 def inventory_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -189,7 +187,8 @@ def inventory_by_billing_function(inventory: DataFrame) -> DataFrame:
         F.coalesce(F.sum("VM_Memory_GB"), F.lit(0)).cast("bigint").alias("memory_gb"))
 
 
-def _inventory(t: Tables, as_of: dt.datetime | str | None) -> DataFrame:
+def inventory_snapshot(t: Tables, as_of: dt.datetime | str | None) -> DataFrame:
+    """The snapshot over a set of loaded tables."""
     return vm_inventory(t.vm_info, t.vm_disk, t.vm_config, t.datastore_info, t.vm_network, t.cluster_info,
                         t.ci_inventory, as_of)
 
@@ -199,7 +198,7 @@ def run_vm_inventory(spark: SparkSession, source: str | None, as_of: dt.datetime
     """Builds the snapshot and replaces the stored table; returns the stored rows."""
     stamp = as_of or dt.datetime.now().replace(microsecond=0)
     path = target or shared_dir(spark, "vm_inventory", source_tag(source))
-    return replace_table(_inventory(Tables(spark, source), stamp), path)
+    return replace_table(inventory_snapshot(Tables(spark, source), stamp), path)
 
 
 def run_vm_inventory_history_append(spark: SparkSession, source: str | None,
@@ -209,7 +208,7 @@ def run_vm_inventory_history_append(spark: SparkSession, source: str | None,
     stamp = dt.datetime.fromisoformat(str(as_of)) if as_of else dt.datetime.now().replace(microsecond=0)
     label = stamp.isoformat().replace(":", "-")
     path = target or shared_dir(spark, "vm_inventory_history", source_tag(source))
-    return append_inventory_slice(_inventory(Tables(spark, source), stamp), path, label)
+    return append_inventory_slice(inventory_snapshot(Tables(spark, source), stamp), path, label)
 
 
 def billing_view(vm_info: DataFrame, cluster_info: DataFrame) -> DataFrame:

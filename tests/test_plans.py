@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 from fleetlens.jobs import catalogue
 
 WRITES_OR_STREAMS = {"vm_inventory", "vm_inventory_history_append", "sustainability_ingest", "vm_info_malformed_rows",
-                     "readings_dedup_stream", "sustainability_mapping_stream", "client_daily_energy_stream"}
+                     "reports_refresh", "readings_dedup_stream", "sustainability_mapping_stream", "client_daily_energy_stream"}
 
 
 def plan_of(df) -> str:
