@@ -8,12 +8,16 @@ stored, and the source is never modified.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import asc_nulls_last, name_key, others
 from fleetlens.operators.closure import transitive_closure
 from fleetlens.operators.dedupe import keep_first
+from fleetlens.operators.lookup import attach, one_row_lookup
+from fleetlens.plans.sustainability import owner_combinations
 from fleetlens.sources.tables import Tables
 
 NAMES = ["ServerName", "AppName", "ServiceName"]
@@ -32,20 +36,16 @@ def unique_services(services: DataFrame) -> DataFrame:
 def service_duplicate_groups(services: DataFrame) -> DataFrame:
     """Groups that the deduplication collapses: size, distinct system ids and the kept spelling.
 
-    The kept record is chosen inside the same aggregation as the counts: the
-    minimum of a struct ordered like :func:`unique_services` (system id NULL
-    first, then each other column with a NULL flag in front, so NULLs sort
-    last).
+    Groups are counted on their keys alone, so only records of groups with
+    duplicates are compared to choose the one that is kept.
     """
-    rest = others(services.columns, "ServiceSysID")
-    fields = [F.col("ServiceSysID")]
-    for c in rest:
-        fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c)]
-    grouped = (services.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(service_keys())])
-               .agg(F.count("*").alias("row_count"), F.count_distinct("ServiceSysID").alias("sys_ids"),
-                    F.min(F.struct(*fields)).alias("_kept")))
-    return (grouped.where(F.col("row_count") >= 2)
-            .select(*[F.col(f"_kept.{c}").alias(c) for c in NAMES], "row_count", "sys_ids"))
+    keys = {f"_k{i}": key for i, key in enumerate(service_keys())}
+    keyed = services.withColumns(keys)
+    groups = (keyed.groupBy(*keys).agg(F.count("*").alias("row_count"), F.count_distinct("ServiceSysID").alias("sys_ids"))
+              .where(F.col("row_count") >= 2).withColumnsRenamed({k: f"{k}_group" for k in keys}))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{k}_group")) for k in keys])
+    repeated = keyed.join(groups, same).select(*services.columns, "row_count", "sys_ids")
+    return unique_services(repeated).select(*NAMES, "row_count", "sys_ids")
 
 
 def critical_services_per_server(services: DataFrame) -> DataFrame:
@@ -56,22 +56,41 @@ def critical_services_per_server(services: DataFrame) -> DataFrame:
             .select("ServerName", "ServiceCriticality", "services"))
 
 
-def services_with_offering(services: DataFrame, offerings: DataFrame, offering_id: str = "OfferingID") -> DataFrame:
-    """Service records with the attributes of their parent service offering (left join)."""
-    return services.join(offerings, services["ParentOfferingID"] == offerings[offering_id], "left")
+def offering_lookup(offerings: DataFrame, key_alias: str) -> DataFrame:
+    """The catalogue with one entry per offering id, compared ignoring case and trailing spaces.
+
+    An id listed twice keeps the least entry by its other columns, NULLs last.
+    """
+    return one_row_lookup(offerings, "OfferingID", key_alias, {c: F.col(c) for c in others(offerings.columns, "OfferingID")})
 
 
-def offerings_of(services: DataFrame) -> DataFrame:
-    """Per parent offering: its service records, applications and servers, and its most critical level.
+def services_with_offering(services: DataFrame, offerings: DataFrame) -> DataFrame:
+    """Service records with name, tier, status and monthly price of their parent offering in the service catalogue.
 
-    Levels are texts that begin with their number, 1 being the most critical.
+    Records stay single whatever the catalogue lists; an unknown offering leaves
+    the attributes NULL.
     """
-    return (services.where(F.col("ParentOfferingID").isNotNull())
-            .groupBy(F.col("ParentOfferingID").alias("OfferingID"))
-            .agg(F.count("*").alias("OfferingServices"),
-                 F.count_distinct("AppID").alias("OfferingApps"),
-                 F.count_distinct(name_key("ServerName")).alias("OfferingServers"),
-                 F.min("ServiceCriticality").alias("OfferingTopCriticality")))
+    return attach(services.withColumn("_ok", name_key("ParentOfferingID")), offering_lookup(offerings, "_ok"), "_ok").drop("_ok")
+
+
+def service_charges_by_client(services: DataFrame, offerings: DataFrame, ci_inventory: DataFrame, companies: DataFrame) -> DataFrame:
+    """Monthly catalogue prices of all services, charged to the clients that own their servers.
+
+    Each deduplicated service is charged once; the clients of a server share
+    its services equally, and services without a client go to the NULL one.  A
+    service whose offering is unknown or has no price is unpriced.  Services
+    are totalled per server before they meet the owners.
+    """
+    priced = services_with_offering(unique_services(services), offerings)
+    per_server = (priced.groupBy(name_key("ServerName").alias("_rk"))
+                  .agg(F.count("*").alias("_n"), F.count_if(F.col("MonthlyPrice").isNull()).alias("_unpriced"), F.sum("MonthlyPrice").alias("_price")))
+    owners = (owner_combinations(ci_inventory, companies).where(F.col("Client").isNotNull())
+              .groupBy("_rk").agg(F.collect_set(name_key("Client")).alias("_clients")))
+    shared = per_server.join(owners, "_rk", "left").withColumn("_part", F.col("_price") / F.coalesce(F.size("_clients"), F.lit(1)))
+    charges = (shared.select("_n", "_unpriced", "_part", F.explode_outer("_clients").alias("_nk")).groupBy("_nk")
+               .agg(F.sum("_n").alias("services"), F.sum("_unpriced").alias("unpriced_services"), F.coalesce(F.sum("_part"), F.lit(0.0)).alias("monthly_charge")))
+    spelled = companies.groupBy(name_key("name").alias("_nk")).agg(F.min("name").alias("Client")).where(F.col("_nk").isNotNull())
+    return charges.join(spelled, "_nk", "left").select("Client", "services", "unpriced_services", "monthly_charge")
 
 
 def dangling_service_references(services: DataFrame) -> DataFrame:
@@ -144,5 +163,10 @@ def run_dangling_service_references(spark: SparkSession, source: str | None) ->
 
 
 def run_services_with_offering(spark: SparkSession, source: str | None) -> DataFrame:
-    services = Tables(spark, source).service_records
-    return services_with_offering(services, offerings_of(services))
+    t = Tables(spark, source)
+    return services_with_offering(t.service_records, t.service_offerings)
+
+
+def run_service_charges_by_client(spark: SparkSession, source: str | None) -> DataFrame:
+    t = Tables(spark, source)
+    return service_charges_by_client(t.service_records, t.service_offerings, t.ci_inventory, t.company_master)

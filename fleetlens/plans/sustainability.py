@@ -22,8 +22,9 @@ from pyspark.errors import AnalysisException
 from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import hours_between
 from fleetlens.operators.dedupe import dedupe_vms
+from fleetlens.operators.numbering import number_rows
 from fleetlens.plans.inventory import hardware_items, server_items
-from fleetlens.sources.sinks import publish_view, shared_dir, source_tag
+from fleetlens.sources.sinks import checkpoint_root, publish_view, shared_dir, source_tag
 from fleetlens.sources.tables import Tables
 
 SHARED_ENVIRONMENT = "Shared"
@@ -89,8 +90,12 @@ def sustainability_mapping(readings: DataFrame, ci_inventory: DataFrame, compani
     clash = {"Client", "Cluster"} & set(readings.columns)
     if clash:
         raise ValueError(f"readings already carry {sorted(clash)}")
-    combos = owner_combinations(ci_inventory, companies, environment, host_code)
-    return (readings.withColumn("_rk", name_key("resource_name")).join(combos, "_rk", "left")
+    return with_owners(readings, owner_combinations(ci_inventory, companies, environment, host_code))
+
+
+def with_owners(readings: DataFrame, owners: DataFrame) -> DataFrame:
+    """``readings`` joined with :func:`owner_combinations`."""
+    return (readings.withColumn("_rk", name_key("resource_name")).join(owners, "_rk", "left")
             .select(*readings.columns, "Client", "Cluster"))
 
 
@@ -127,13 +132,13 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
 def sustainability_ingest(readings: DataFrame, target: str) -> DataFrame:
     """Writes the clean and the quarantine table in one pass and returns the stored clean table.
 
-    Every reading is labelled with its problem, resent copies are dropped
-    once, and the result is written partitioned by status: the clean table is
+    Resent copies, which are identical, are dropped by hash, every reading is
+    labelled with its problem, and the result is written partitioned by status: the clean table is
     ``<target>/status=clean`` and the quarantine table, which adds the
     ``reason`` column, is ``<target>/status=quarantined``.  The raw readings
     are scanned and shuffled once for both; each run replaces both tables.
     """
-    labelled = (readings.withColumn("reason", reading_problem()).dropDuplicates(["reading_id"])
+    labelled = (readings.distinct().withColumn("reason", reading_problem())
                 .withColumn("status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))))
     labelled.write.mode("overwrite").partitionBy("status").parquet(target)
     return stored_readings(readings.sparkSession, f"{target}/status=clean", readings.schema)
@@ -223,6 +228,36 @@ def resource_reading_gaps(readings: DataFrame, hours_per_day: int = 24) -> DataF
                                missing.alias("missing_days"), "partial_days")
 
 
+def middle_values(df: DataFrame, key: str, value: str, alias: str) -> DataFrame:
+    """Per ``key`` the number of rows ``_n`` and, as ``alias``, the value at rank ceil(n / 2) in ascending order.
+
+    Exact, and a key with a large share of the rows is ranked by several tasks.
+    """
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n"))
+    ranked = number_rows(df.select(key, value), key, [F.col(value)], "_rank")
+    return (ranked.join(counts, F.col(key).eqNullSafe(F.col("_key"))).where(F.col("_rank") == F.ceil(F.col("_n") / 2))
+            .select(key, "_n", F.col(value).alias(alias)))
+
+
+def energy_outliers(readings: DataFrame, factor: float = 6.0, min_readings: int = 20) -> DataFrame:
+    """Clean readings far outside the usual range of their resource, which hint at a faulty meter.
+
+    The usual energy is the middle one of the resource's finite readings and
+    the spread the middle distance from it.  Readings more than ``factor``
+    spreads away are reported for resources with ``min_readings`` or more;
+    readings that are no finite number always are.
+    """
+    checkpoint_root(readings.sparkSession)
+    columns = ["reading_id", "resource_name", "reading_time", "energy_kwh", "source_system"]
+    clean = clean_readings(readings, columns).select(*columns, name_key("resource_name").alias("_rk")).checkpoint()
+    is_finite = ~F.isnan("energy_kwh") & (F.abs("energy_kwh") < float("inf"))
+    usual = middle_values(clean.where(is_finite), "_rk", "energy_kwh", "usual_kwh")
+    far = clean.join(usual, "_rk", "left").withColumn("_distance", F.abs(F.col("energy_kwh") - F.col("usual_kwh"))).checkpoint()
+    spread = middle_values(far.where(is_finite), "_rk", "_distance", "spread_kwh").drop("_n")
+    outside = (F.col("_n") >= min_readings) & (F.col("_distance") > factor * F.col("spread_kwh"))
+    return far.join(spread, "_rk", "left").where(~is_finite | outside).select(*columns, "usual_kwh", "spread_kwh")
+
+
 def sustainability_unmapped_resources(readings: DataFrame, ci_inventory: DataFrame) -> DataFrame:
     """Resources matching no CMDB item of either class, with their readings and energy."""
     names = ci_inventory.select(name_key("name").alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
@@ -330,6 +365,10 @@ def run_resource_reading_gaps(spark: SparkSession, source: str | None) -> DataFr
     return resource_reading_gaps(Tables(spark, source).sustainability_readings)
 
 
+def run_energy_outliers(spark: SparkSession, source: str | None) -> DataFrame:
+    return energy_outliers(Tables(spark, source).sustainability_readings)
+
+
 def run_sustainability_unmapped_resources(spark: SparkSession, source: str | None) -> DataFrame:
     t = Tables(spark, source)
     return sustainability_unmapped_resources(t.sustainability_readings, t.ci_inventory)
