@@ -83,6 +83,31 @@ def test_daily_energy_stream_sets_late_readings_aside(spark, arriving):
     assert side.count() == len(late_ids) == len({r[0] for r in side.select("reading_id").collect()})
 
 
+def test_owners_are_resolved_once_per_run_and_batches_read_the_stored_version(spark, arriving):
+    """Each micro-batch plans a scan of the stored owners and none of the CMDB tables; a restart stores a second version."""
+    folder, second_part = arriving
+    base = streams._paths(spark, "sustainability_mapping", folder)
+    streams.run_sustainability_mapping_stream(spark, folder)
+    second_part()
+    owners = streams.stored_owners(Tables(spark, folder).ci_inventory, Tables(spark, folder).company_master, f"{base}/owners")
+    readings = streams.stream_table(spark, folder, "sustainability_readings", batch_bytes=1)
+    query = streams.start_mapping_stream(readings, owners, f"{base}/output", f"{base}/checkpoint")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(True)
+    assert "ReadSchema: struct<_rk:string,Client:string,Cluster:string>" in plan and "ci_class" not in plan
+    assert len(os.listdir(f"{base}/owners".removeprefix("file:"))) == 2
+
+
+def test_stream_state_is_kept_on_disk_and_the_session_unchanged(spark, arriving):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    streams.run_readings_dedup_stream(spark, arriving[0])
+    assert spark.conf.get(setting, None) == before
+    checkpoint = f"{streams._paths(spark, 'readings_dedup', arriving[0])}/checkpoint".removeprefix("file:")
+    with open(f"{checkpoint}/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+
+
 def test_replace_table_replaces(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="sink-"), "t")
     replace_table(spark.range(5), path)
