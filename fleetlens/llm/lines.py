@@ -1,15 +1,22 @@
-"""Removal of repeated runs of lines.
-
-Every two neighbouring lines of a document form a window.  A window that also
-occurs earlier, in order of document id and position, is repeated, and
-neighbouring repeated windows join to one run.  A passage of two or more lines
-that an earlier text holds is therefore removed from its first to its last
-line, whatever surrounds it; each line stays at least where it first occurs.
+"""Removal of repeated passages of lines.
+
+A text is first cut into chunks where a rolling hash over its line hashes says
+so.  The places depend on the lines around them only, so a passage is cut alike
+in every text that holds it, and chunks that occur again are found by one hash
+each.  A passage seldom begins and ends with a chunk, so the lines outside of
+repeated chunks are then compared as windows of two neighbouring lines, which
+carries every match to its first and last line.
+
+Of each repeated chunk or window the first one, by document id and position,
+stays.  What repeats is removed as whole runs of lines if it holds enough text:
+short lines that many texts share, such as a closing bracket or ``return``, are
+no passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -18,74 +25,114 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.storage import corpus_table, stored
 
+CHUNK_LINES = 8
+MIN_CHARS = 100
+
+Pieces = Iterator[tuple[int, int]]
+
+
+def chunks(size: int, lines: list[str], known: list[dict] | None = None) -> Pieces:
+    """(first, end) of the content-defined chunks of two lines or more; on average a chunk has ``size`` lines."""
+    first, before = 0, 0
+    for i, line in enumerate(lines, 1):
+        own = xxhash.xxh64_intdigest(line.encode())
+        if (3 * before + own) % size == 0 or i == len(lines):
+            if i - first > 1:
+                yield first, i
+            first = i
+        before = own
+
 
-def line_windows(text: str) -> list[str]:
-    """Each line but the last, together with the line after it."""
-    lines = text.split("\n")
-    return [f"{a}\n{b}" for a, b in zip(lines, lines[1:])]
+def windows(lines: list[str], known: list[dict] | None = None) -> Pieces:
+    """(first, end) of every two neighbouring lines that aren't both in one of the ``known`` repeated chunks."""
+    done = {i for piece in known or [] for i in range(piece["line"], piece["end"] - 1)}
+    return ((i, i + 2) for i in range(len(lines) - 1) if i not in done)
 
 
-def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes(cut: Callable[..., Pieces], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "line", "hash")}
-        for doc, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
-            hashes = [xxhash.xxh64_intdigest(window.encode()) - (1 << 63) for window in line_windows(text)]
-            for name, values in zip(rows, ([doc] * len(hashes), [text_hash] * len(hashes), range(len(hashes)), hashes)):
-                rows[name].extend(values)
-        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["line"], pa.int32()), pa.array(rows["hash"], pa.int64())], list(rows))
+        rows: list[tuple] = []
+        for doc, text_hash, text, known in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = text.split("\n")
+            rows.extend((doc, text_hash, a, b, xxhash.xxh64_intdigest("\n".join(lines[a:b]).encode()) - (1 << 63)) for a, b in cut(lines, known))
+        yield _batch(rows, id=pa.int64(), text_hash=pa.int64(), line=pa.int32(), end=pa.int32(), hash=pa.int64())
 
 
-def _window_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows: dict[str, list] = {name: [] for name in ("id", "text_hash", "line", "hash", "is_first", "window")}
+        rows: list[tuple] = []
         for doc, text_hash, text, marks in zip(*(column.to_pylist() for column in batch.columns)):
-            windows = line_windows(text)
-            for mark in marks:
-                for name, value in zip(rows, (doc, text_hash, mark["line"], mark["hash"], mark["is_first"], windows[mark["line"]])):
-                    rows[name].append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(rows["id"], pa.int64()), pa.array(rows["text_hash"], pa.int64()), pa.array(rows["line"], pa.int32()), pa.array(rows["hash"], pa.int64()),
-                                          pa.array(rows["is_first"], pa.bool_()), pa.array(rows["window"], pa.string())], list(rows))
+            lines = text.split("\n")
+            rows.extend((doc, text_hash, m["line"], m["end"], m["hash"], m["is_first"], "\n".join(lines[m["line"]:m["end"]])) for m in marks)
+        yield _batch(rows, id=pa.int64(), text_hash=pa.int64(), line=pa.int32(), end=pa.int32(), hash=pa.int64(), is_first=pa.bool_(), piece=pa.string())
 
 
-def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, text_hash, first_line, end_line) of every run of lines that also occurs earlier in the corpus.
+def _batch(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types.values())], list(types))
+
 
-    Hashes find the candidates; a window counts as repeated only if its bytes
-    equal those of the first window with its hash, and if it doesn't overlap
-    that one.  The hash of the whole text tells apart rows that share an id.
-    Runs of one text don't overlap.
+def repeated_pieces(texts: DataFrame, cut: Callable[..., Pieces], name: str) -> DataFrame:
+    """(id, text_hash, line, end) of every piece that also occurs earlier and doesn't overlap that place.
+
+    ``texts`` has the columns id, text_hash, text and known.  Hashes find the
+    candidates; a piece counts as repeated only if its bytes equal those of the
+    first piece with its hash.
     """
-    texts = (docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-             .where(F.col("id").isNotNull() & F.col("text").isNotNull()))
-    windows = stored(texts.mapInArrow(_window_hashes, "id long, text_hash long, line int, hash long"), "line-windows")
-    first = (windows.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "line")).alias("first"))
+    pieces = stored(texts.mapInArrow(partial(_hashes, cut), "id long, text_hash long, line int, end int, hash long"), f"line-{name}")
+    first = (pieces.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "line", "end")).alias("first"))
              .where("copies > 1").select("hash", "first"))
-    marks = (windows.join(first, "hash").withColumn("after", F.expr("if(id = first.id and text_hash = first.text_hash, line - first.line, 2)"))
-             .where("after != 1").groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "hash", F.expr("after = 0").alias("is_first"))).alias("marks")))
+    is_first = F.expr("id = first.id and text_hash = first.text_hash and line = first.line")
+    overlaps = F.expr("id = first.id and text_hash = first.text_hash and line < first.end")
+    marks = (pieces.join(first, "hash").withColumn("is_first", is_first).where(F.col("is_first") | ~overlaps)
+             .groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "end", "hash", "is_first")).alias("marks")))
     # Only candidates take their texts along.
     found = stored(texts.join(marks, ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
-                   .mapInArrow(_window_texts, "id long, text_hash long, line int, hash long, is_first boolean, window string"), "repeated-windows")
-    kept = found.where("is_first").select("hash", F.col("window").alias("kept_window")).dropDuplicates(["hash"])
-    repeated = found.where("not is_first").join(kept, "hash").where("window = kept_window").select("id", "text_hash", "line").distinct()
+                   .mapInArrow(_texts, "id long, text_hash long, line int, end int, hash long, is_first boolean, piece string"), f"repeated-{name}")
+    kept = found.where("is_first").select("hash", F.col("piece").alias("kept_piece")).dropDuplicates(["hash"])
+    return found.where("not is_first").join(kept, "hash").where("piece = kept_piece").select("id", "text_hash", "line", "end").distinct()
+
+
+def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """(id, text_hash, first_line, end_line) of every run of lines that also occurs earlier in the corpus.
+
+    The hash of the whole text tells apart rows that share an id.  Runs of one
+    text don't overlap.  The length of the chunks changes the work, not the runs.
+    """
+    texts = (docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+             .where(F.col("id").isNotNull() & F.col("text").isNotNull()))
+    whole = stored(repeated_pieces(texts.withColumn("known", F.lit(None).cast("array<struct<line:int,end:int>>")), partial(chunks, chunk_lines), "chunks"), "repeated-chunk-places")
+    known = whole.groupBy("id", "text_hash").agg(F.collect_list(F.struct("line", "end")).alias("known"))
+    rest = repeated_pieces(texts.join(known, ["id", "text_hash"], "left"), windows, "windows")
+    lines = whole.union(rest).select("id", "text_hash", F.explode(F.expr("sequence(line, end - 2)")).alias("line")).distinct()
     run = F.col("line") - F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("line"))
-    return (repeated.withColumn("run", run).groupBy("id", "text_hash", "run")
+    return (lines.withColumn("run", run).groupBy("id", "text_hash", "run")
             .agg(F.min("line").alias("first_line"), (F.max("line") + 2).alias("end_line")).drop("run"))
 
 
-def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated runs of lines cut out of the text, and ``removed_lines`` (int) added or replaced.
 
-    Every row stays, also one whose text is left empty.  Rows with a NULL id or
-    text stay as they are.  Rows equal in id and text count as one document.
+    Runs with fewer than ``min_chars`` characters besides white space stay, and
+    so does every row, also one whose text is left empty.  Rows with a NULL id
+    or text stay as they are.  Rows equal in id and text count as one document.
     """
     removed = (repeated_runs(docs, id_column, text_column).groupBy("id", "text_hash")
                .agg(F.collect_list(F.struct("first_line", "end_line")).alias("cuts")))
     joined = docs.join(removed, (docs[id_column] == removed["id"]) & (F.xxhash64(docs[text_column]) == removed["text_hash"]), "left")
-    cuts, whole = removed["cuts"], docs[text_column]
-    kept = F.filter(F.split(whole, "\n", -1), lambda line, i: ~F.exists(cuts, lambda cut: (i >= cut["first_line"]) & (i < cut["end_line"])))
-    text = F.when(cuts.isNull(), whole).otherwise(F.array_join(kept, "\n")).alias(text_column)
-    count = F.coalesce(F.aggregate(cuts, F.lit(0), lambda total, c: total + c["end_line"] - c["first_line"]), F.lit(0))
-    return joined.select(*[text if c == text_column else docs[c] for c in docs.columns if c != "removed_lines"], count.alias("removed_lines"))
+    whole = docs[text_column]
+    lines = F.split(whole, "\n", -1)
+
+    def is_passage(cut: F.Column) -> F.Column:
+        run = F.array_join(F.slice(lines, cut["first_line"] + 1, cut["end_line"] - cut["first_line"]), "")
+        return F.length(F.regexp_replace(run, r"\s+", "")) >= min_chars
+
+    passages = next(name for i in range(len(docs.columns) + 1) if (name := f"_passages_{i}") not in docs.columns)
+    kept = F.filter(lines, lambda line, i: ~F.exists(F.col(passages), lambda cut: (i >= cut["first_line"]) & (i < cut["end_line"])))
+    text = F.when(F.coalesce(F.size(passages), F.lit(0)) < 1, whole).otherwise(F.array_join(kept, "\n")).alias(text_column)
+    count = F.coalesce(F.aggregate(passages, F.lit(0), lambda total, c: total + c["end_line"] - c["first_line"]), F.lit(0))
+    return (joined.withColumn(passages, F.filter(removed["cuts"], is_passage))
+            .select(*[text if c == text_column else docs[c] for c in docs.columns if c != "removed_lines"], count.alias("removed_lines")))
 
 
 def run_line_deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_repeated_lines_stay_where_they_first_occur(docs):
             if first.setdefault(window, (i, k)) not in ((i, k), (i, k - 1)):
                 cut |= {k, k + 1}
         expected[i] = "\n".join(line for k, line in enumerate(all_lines) if k not in cut)
-    assert texts_of(lines.without_repeated_lines(docs)) == expected
+    assert texts_of(lines.without_repeated_lines(docs, min_chars=0)) == expected
 
 
 @pytest.mark.parametrize("length", [2, 3, 5])
@@ -97,10 +97,35 @@ def test_a_repeated_passage_goes_whole_whatever_surrounds_it(spark, length):
     own = [[prose(100 * i + k, 6) for k in range(4)] for i in range(12)]
     passage = [prose(5000 + k, 6) for k in range(length)]
     rows = [(i, "\n".join(o[:i % 4] + passage + o[i % 4:])) for i, o in enumerate(own)] + [(50, "same\nsame\nsame"), (51, "\n".join(["again"] * 6))]
-    left = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    left = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_chars=0).collect()}
     assert left == {0: (rows[0][1], 0), **{i: ("\n".join(own[i]), length) for i in range(1, 12)}, 50: ("same\nsame\nsame", 0), 51: ("again\nagain", 4)}
 
 
+def test_short_lines_that_texts_share_are_no_passage(spark):
+    """Two made-up functions with the same ending stay whole; two long lines repeated elsewhere go."""
+    one = "def first(x):\n    if x:\n        return 1\n\n    return None\n"
+    two = "def second(y):\n    if y > 2:\n        return 1\n\n    return None\n"
+    passage = f"{prose(1, 12)}\n{prose(2, 12)}"
+    rows = [(1, one), (2, two), (3, f"a\n{passage}\nb"), (4, f"c\n{passage}\nd")]
+    left = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == dict(rows) | {4: "c\nd"}
+
+
+@pytest.mark.parametrize("size", [1, 4, 10**9])
+def test_chunks_only_save_work(spark, size):
+    """Whatever the chunks' length, the runs are those that windows of two lines alone would give."""
+    draw = np.random.default_rng(9)
+    texts = ["\n".join(draw.choice(WORDS[:12], draw.integers(1, 60))) for _ in range(25)]
+    texts += [f"{texts[3]}\nx\n{texts[5]}", texts[7], texts[7], "", "\n\n\n\n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    first, expected = {}, set()
+    for i, text in enumerate(texts):
+        pairs = list(zip(text.split("\n"), text.split("\n")[1:]))
+        expected |= {(i, k) for k, pair in enumerate(pairs) if first.setdefault(pair, (i, k)) not in ((i, k), (i, k - 1))}
+    found = lines.repeated_runs(table, chunk_lines=size).collect()
+    assert {(r["id"], k) for r in found for k in range(r["first_line"], r["end_line"] - 1)} == expected
+
+
 def test_rows_that_share_an_id(spark):
     """Repeated rows count once, and different texts under one id are judged apart."""
     shared = "one line\ntwo lines\nthree lines\nfour lines"
@@ -108,7 +133,7 @@ def test_rows_that_share_an_id(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, simhash.keep_one_per_group(table).collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
     other = "\n".join(prose(i, 5) for i in range(8))
-    left = lines.without_repeated_lines(spark.createDataFrame([(1, shared), (2, shared), (2, other)], "doc_id long, text string")).collect()
+    left = lines.without_repeated_lines(spark.createDataFrame([(1, shared), (2, shared), (2, other)], "doc_id long, text string"), min_chars=0).collect()
     assert (1, shared, 0) in left and (2, other, 0) in left and len(left) == 3 and sum(r["removed_lines"] for r in left) > 0
 
 
