@@ -3,11 +3,11 @@
 A text is first cut into chunks where a rolling hash over its line hashes says
 so.  The places depend on the lines around them only, so a passage is cut alike
 in every text that holds it, and chunks that occur again are found by one hash
-each.  A passage seldom begins and ends with a chunk, so the lines outside of
-repeated chunks are then compared as windows of two neighbouring lines, which
-carries every match to its first and last line.
+each.  A passage seldom begins and ends with a chunk, so outside of repeated
+chunks every two neighbouring lines are compared as well, which carries a match
+to its first and last line.
 
-Of each repeated chunk or window the first one, by document id and position,
+Of each repeated piece the first one, by document id and position,
 stays.  What repeats is removed as whole runs of lines if it holds enough text:
 short lines that many texts share, such as a closing bracket or ``return``, are
 no passage.
@@ -15,7 +15,7 @@ no passage.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -28,33 +28,29 @@ from fleetlens.llm.storage import corpus_table, stored
 CHUNK_LINES = 8
 MIN_CHARS = 100
 
-Pieces = Iterator[tuple[int, int]]
+def pieces_of(lines: list[str], chunk_lines: int) -> Iterator[tuple[int, int]]:
+    """(first, end) of every two neighbouring lines, and of the content-defined chunks of three lines or more.
 
-
-def chunks(size: int, lines: list[str], known: list[dict] | None = None) -> Pieces:
-    """(first, end) of the content-defined chunks of two lines or more; on average a chunk has ``size`` lines."""
+    On average a chunk has ``chunk_lines`` lines.
+    """
     first, before = 0, 0
     for i, line in enumerate(lines, 1):
         own = xxhash.xxh64_intdigest(line.encode())
-        if (3 * before + own) % size == 0 or i == len(lines):
-            if i - first > 1:
+        if (3 * before + own) % chunk_lines == 0 or i == len(lines):
+            if i - first > 2:
                 yield first, i
             first = i
+        if i > 1:
+            yield i - 2, i
         before = own
 
 
-def windows(lines: list[str], known: list[dict] | None = None) -> Pieces:
-    """(first, end) of every two neighbouring lines that aren't both in one of the ``known`` repeated chunks."""
-    done = {i for piece in known or [] for i in range(piece["line"], piece["end"] - 1)}
-    return ((i, i + 2) for i in range(len(lines) - 1) if i not in done)
-
-
-def _hashes(cut: Callable[..., Pieces], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes(chunk_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple] = []
-        for doc, text_hash, text, known in zip(*(column.to_pylist() for column in batch.columns)):
+        for doc, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
             lines = text.split("\n")
-            rows.extend((doc, text_hash, a, b, xxhash.xxh64_intdigest("\n".join(lines[a:b]).encode()) - (1 << 63)) for a, b in cut(lines, known))
+            rows.extend((doc, text_hash, a, b, xxhash.xxh64_intdigest("\n".join(lines[a:b]).encode()) - (1 << 63)) for a, b in pieces_of(lines, chunk_lines))
         yield _batch(rows, id=pa.int64(), text_hash=pa.int64(), line=pa.int32(), end=pa.int32(), hash=pa.int64())
 
 
@@ -72,39 +68,42 @@ def _batch(rows: list[tuple], **types: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, types.values())], list(types))
 
 
-def repeated_pieces(texts: DataFrame, cut: Callable[..., Pieces], name: str) -> DataFrame:
-    """(id, text_hash, line, end) of every piece that also occurs earlier and doesn't overlap that place.
+def candidates(texts: DataFrame, chunk_lines: int) -> DataFrame:
+    """(id, text_hash, line, end, hash, is_first) of the pieces whose hash occurs again, and of the first piece with each.
 
-    ``texts`` has the columns id, text_hash, text and known.  Hashes find the
-    candidates; a piece counts as repeated only if its bytes equal those of the
-    first piece with its hash.
+    Places that overlap the first one don't count.  Windows within a repeated
+    chunk are left out, as the chunk stands for them.
     """
-    pieces = stored(texts.mapInArrow(partial(_hashes, cut), "id long, text_hash long, line int, end int, hash long"), f"line-{name}")
+    pieces = stored(texts.mapInArrow(partial(_hashes, chunk_lines), "id long, text_hash long, line int, end int, hash long"), "line-pieces")
     first = (pieces.groupBy("hash").agg(F.count("*").alias("copies"), F.min(F.struct("id", "text_hash", "line", "end")).alias("first"))
              .where("copies > 1").select("hash", "first"))
-    is_first = F.expr("id = first.id and text_hash = first.text_hash and line = first.line")
-    overlaps = F.expr("id = first.id and text_hash = first.text_hash and line < first.end")
-    marks = (pieces.join(first, "hash").withColumn("is_first", is_first).where(F.col("is_first") | ~overlaps)
-             .groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "end", "hash", "is_first")).alias("marks")))
-    # Only candidates take their texts along.
-    found = stored(texts.join(marks, ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
-                   .mapInArrow(_texts, "id long, text_hash long, line int, end int, hash long, is_first boolean, piece string"), f"repeated-{name}")
-    kept = found.where("is_first").select("hash", F.col("piece").alias("kept_piece")).dropDuplicates(["hash"])
-    return found.where("not is_first").join(kept, "hash").where("piece = kept_piece").select("id", "text_hash", "line", "end").distinct()
+    same_text = "id = first.id and text_hash = first.text_hash"
+    again = stored(pieces.join(first, "hash").withColumn("is_first", F.expr(f"{same_text} and line = first.line"))
+                   .where(f"is_first or not ({same_text} and line < first.end)").drop("first"), "repeated-hashes")
+    copies, is_chunk = again.where("not is_first"), F.col("end") - F.col("line") > 2
+    within = copies.where(is_chunk).select("id", "text_hash", F.explode(F.expr("sequence(line, end - 2)")).alias("line")).distinct()
+    needed = copies.where(is_chunk).unionByName(copies.where(~is_chunk).join(within, ["id", "text_hash", "line"], "left_anti"))
+    return needed.unionByName(again.where("is_first").join(needed.select("hash").distinct(), "hash", "left_semi"))
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """(id, text_hash, first_line, end_line) of every run of lines that also occurs earlier in the corpus.
 
-    The hash of the whole text tells apart rows that share an id.  Runs of one
-    text don't overlap.  The length of the chunks changes the work, not the runs.
+    Hashes find the candidates; a piece counts as repeated only if its bytes
+    equal those of the first piece with its hash.  The hash of the whole text
+    tells apart rows that share an id.  Runs of one text don't overlap.  The
+    length of the chunks changes the work, not the runs.
     """
     texts = (docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
              .where(F.col("id").isNotNull() & F.col("text").isNotNull()))
-    whole = stored(repeated_pieces(texts.withColumn("known", F.lit(None).cast("array<struct<line:int,end:int>>")), partial(chunks, chunk_lines), "chunks"), "repeated-chunk-places")
-    known = whole.groupBy("id", "text_hash").agg(F.collect_list(F.struct("line", "end")).alias("known"))
-    rest = repeated_pieces(texts.join(known, ["id", "text_hash"], "left"), windows, "windows")
-    lines = whole.union(rest).select("id", "text_hash", F.explode(F.expr("sequence(line, end - 2)")).alias("line")).distinct()
+    marks = (candidates(texts, chunk_lines).groupBy("id", "text_hash")
+             .agg(F.collect_set(F.struct("line", "end", "hash", "is_first")).alias("marks")))
+    # Only candidates take their texts along.
+    found = stored(texts.join(marks, ["id", "text_hash"]).select("id", "text_hash", "text", "marks")
+                   .mapInArrow(_texts, "id long, text_hash long, line int, end int, hash long, is_first boolean, piece string"), "repeated-pieces")
+    kept = found.where("is_first").select("hash", F.col("piece").alias("kept_piece")).dropDuplicates(["hash"])
+    repeated = found.where("not is_first").join(kept, "hash").where("piece = kept_piece")
+    lines = repeated.select("id", "text_hash", F.explode(F.expr("sequence(line, end - 2)")).alias("line")).distinct()
     run = F.col("line") - F.row_number().over(Window.partitionBy("id", "text_hash").orderBy("line"))
     return (lines.withColumn("run", run).groupBy("id", "text_hash", "run")
             .agg(F.min("line").alias("first_line"), (F.max("line") + 2).alias("end_line")).drop("run"))
