@@ -25,17 +25,21 @@ def keep_first(df: DataFrame, keys: Sequence[Column], order: Sequence[Column]) -
     return df.withColumn(RANK, F.row_number().over(w)).filter(F.col(RANK) == 1).drop(RANK)
 
 
+def with_name_key(df: DataFrame, name_col: str, key_alias: str) -> DataFrame:
+    """``df`` with the comparison key of ``name_col``; a table stored in buckets of the key has it already."""
+    return df if key_alias in df.columns else df.withColumn(key_alias, name_key(name_col))
+
+
 def first_per_name(df: DataFrame, name_col: str, key_alias: str | None = None) -> DataFrame:
     """One row per loosely compared name: the least by the other columns and then the name, NULLs last.
 
     With ``key_alias`` the comparison key is kept as a column of that name, for
     joining the result as a lookup.
     """
-    order = asc_nulls_last([*others(df.columns, name_col), name_col])
+    order = asc_nulls_last([*others(df.columns, name_col, key_alias), name_col])
     if key_alias is None:
         return keep_first(df, [name_key(name_col)], order)
-    keyed = df.withColumn(key_alias, name_key(name_col))
-    return keep_first(keyed, [F.col(key_alias)], order)
+    return keep_first(with_name_key(df, name_col, key_alias), [F.col(key_alias)], order)
 
 
 def dedupe_vms(vm_info: DataFrame, key_alias: str | None = None) -> DataFrame:
@@ -47,10 +51,10 @@ def dedupe_vms(vm_info: DataFrame, key_alias: str | None = None) -> DataFrame:
     ``key_alias`` the name key is kept as a column; the result is then hash
     partitioned on it, so later joins on that key do not shuffle the VMs again.
     """
-    order = [F.col("PowerState").desc_nulls_last()] + asc_nulls_last(others(vm_info.columns, "PowerState"))
+    order = [F.col("PowerState").desc_nulls_last()] + asc_nulls_last(others(vm_info.columns, "PowerState", key_alias))
     if key_alias is None:
         return keep_first(vm_info, [name_key("VMName")], order)
-    return keep_first(vm_info.withColumn(key_alias, name_key("VMName")), [F.col(key_alias)], order)
+    return keep_first(with_name_key(vm_info, "VMName", key_alias), [F.col(key_alias)], order)
 
 
 def unique_hosts(host_info: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ from fleetlens.functions.keys import name_key
 from fleetlens.functions.text import datastore_name, gb, short_host, storage_bay
 from fleetlens.operators.dedupe import dedupe_vms
 from fleetlens.operators.lookup import attach, one_row_lookup
+from fleetlens.sources.publishing import publish_bucketed
 from fleetlens.sources.schemas import VM_INVENTORY_COLUMNS
 from fleetlens.sources.sinks import replace_table, shared_dir, source_tag
 from fleetlens.sources.tables import Tables
 
 SLICE = "snapshot_slice"
+#: Tables that the inventory matches by VM name, and their name column.
+KEYED_TABLES = {"vm_info": "VMName", "vm_disk": "VMName", "vm_config": "VMName", "vm_network": "VMName", "ci_inventory": "name"}
 
 # The snapshot stated in DuckDB SQL over the raw tables, for checking the job;
 # {as_of} stands for the snapshot time.
@@ -193,6 +196,23 @@ def inventory_snapshot(t: Tables, as_of: dt.datetime | str | None) -> DataFrame:
                         t.ci_inventory, as_of)
 
 
+def store_in_buckets(t: Tables, prefix: str, buckets: int, folder: str) -> None:
+    """Stores the tables that the inventory matches by VM name in ``buckets`` of the comparison key, as ``<prefix><table>``.
+
+    For estates whose exports are read often: :func:`bucketed_inventory` then
+    deduplicates and enriches all VMs without moving them.
+    """
+    for name, column in KEYED_TABLES.items():
+        rows = server_items(t.ci_inventory) if name == "ci_inventory" else getattr(t, name)
+        publish_bucketed(rows.withColumn("_vk", name_key(column)), f"{prefix}{name}", "_vk", buckets, folder)
+
+
+def bucketed_inventory(t: Tables, prefix: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """The snapshot over the tables of :func:`store_in_buckets`; datastores and clusters come from ``t``."""
+    keyed = {name: t.spark.table(f"{prefix}{name}") for name in KEYED_TABLES}
+    return vm_inventory(datastore_info=t.datastore_info, cluster_info=t.cluster_info, as_of=as_of, **keyed)
+
+
 def run_vm_inventory(spark: SparkSession, source: str | None, as_of: dt.datetime | str | None = None,
                      target: str | None = None) -> DataFrame:
     """Builds the snapshot and replaces the stored table; returns the stored rows."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
 
 import pytest
 
@@ -59,6 +60,19 @@ def test_inventory_vm_side_shuffles_once_for_name_lookups(spark):
     assert plan.count("Exchange hashpartitioning(_vk") == 5
 
 
+def test_inventory_over_bucketed_tables_does_not_shuffle_on_names(spark):
+    t = Tables(spark, tables_dir("sf0.001"))
+    as_of = "2026-01-01 00:00:00"
+    inventory.store_in_buckets(t, "stored_", 4, tempfile.mkdtemp(prefix="buckets-"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        snapshot = inventory.bucketed_inventory(t, "stored_", as_of)
+        assert "Exchange hashpartitioning(_vk" not in plan_of(snapshot)
+        assert snapshot.exceptAll(inventory.inventory_snapshot(t, as_of)).isEmpty() and snapshot.count() == inventory.inventory_snapshot(t, as_of).count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     plan = plan_of(projects.project_resources(Tables(spark, tables_dir("sf0.001")).ci_inventory))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
