@@ -8,8 +8,6 @@ filters pushed into the scan by Catalyst.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -79,15 +77,7 @@ def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = 6
     schema = TABLE_SCHEMAS[name]
     path = table_path(root, name)
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    if _is_local_file(path):
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if [file.rsplit("/", 1)[-1] for file in files] == [f"{name}.parquet"]:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _is_local_file(path: str) -> bool:
-    """True for a single file on the local file system; shared stores hold tables as folders."""
-    return _is_local(path) and os.path.isfile(path.removeprefix("file://").removeprefix("file:"))
