@@ -12,6 +12,9 @@ merging leaves a boundary between two pieces alone or not whatever surrounds
 them, so a piece may follow another exactly if no merge across their boundary
 would have come first (:meth:`Vocabulary.may_follow`), and one sequence
 remains.  Characters outside the vocabulary become byte pieces.
+
+Texts without spaces are cut first, between characters that no piece in the
+text spans, so that they are searched as short words too.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ NEVER = np.iinfo(np.int64).max
 CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 10_000
+LONG_WORD = 200
+CHARS_AT_ONCE = 1_000_000
 
 
 def _hashes(codes: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -177,6 +182,57 @@ class Vocabulary:
             best[missing, end], last[missing, end], back[missing, end] = best[missing, end - 1] + floor * (not self.merges), -1, 1
         return self._traced(words, last, back)
 
+    def _segments(self, word: str) -> list[str]:
+        """A long word, cut wherever no piece that occurs in it lies on both sides."""
+        spans = np.zeros(len(word) + 1, dtype=np.int32)  # pieces that begin to cover a cut, less those that end
+        for at in range(0, len(word), CHARS_AT_ONCE):
+            codes = _code_points([word[at:at + CHARS_AT_ONCE + self.longest]])
+            for n, hashes in enumerate(_hashes(codes, self.longest), start=1):
+                keys, hashes = self.keys[n - 1], hashes[0, :CHARS_AT_ONCE]
+                if n == 1:  # neighbours of no piece may share one unknown piece
+                    unknown = ~np.isin(hashes, keys)
+                    starts, n = at + np.flatnonzero(unknown), 2
+                    starts = starts[starts < len(word) - 1]
+                else:
+                    starts = at + np.flatnonzero(np.isin(hashes, keys))
+                spans[starts + 1] += 1
+                spans[starts + n] -= 1
+        cuts = [0, *(np.flatnonzero(np.cumsum(spans[1:-1]) == 0) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _search_long(self, word: str) -> bytes:
+        """The search of :meth:`_search` for one long word, such as a run of one letter; tests each pair of pieces once."""
+        if not hasattr(self, "id_of"):
+            self.id_of = {p: i for i, (p, ok) in enumerate(zip(self.pieces, self.normal)) if ok and (not self.merges or self.reachable[i])}
+            self.known_pairs: dict[tuple[int, int], bool] = {}
+        floor = self.scores[np.array(self.normal)].min(initial=0) - 10
+        best, last, back = [0.0], [-1], [0]
+        for end in range(1, len(word) + 1):
+            top, piece, size = -np.inf, -1, 1
+            for n in range(1, min(self.longest, end) + 1):
+                found = self.id_of.get(word[end - n:end])
+                if found is None or best[end - n] == -np.inf:
+                    continue
+                if self.merges:
+                    pair = last[end - n], found
+                    if pair not in self.known_pairs:
+                        self.known_pairs[pair] = bool(self.may_follow(np.array(pair[:1]), np.array(pair[1:]))[0])
+                    total = 0.0 if self.known_pairs[pair] else -np.inf
+                else:
+                    total = best[end - n] + self.scores[found]
+                if total > -np.inf and total >= top:
+                    top, piece, size = total, found, n
+            if top == -np.inf and word[end - 1] not in self.id_of:
+                top = best[end - 1] + floor * (not self.merges)
+            best.append(top)
+            last.append(piece)
+            back.append(size)
+        ids, end = [], len(word)
+        while end > 0:
+            ids.append(last[end])
+            end -= back[end]
+        return self._spelled(word, ids[::-1])
+
     def _traced(self, words: list[str], last: np.ndarray, back: np.ndarray) -> list[bytes]:
         """Follows the back pointers of all words at once, from the end."""
         row, end, steps = np.arange(len(words)), np.full(len(words), back.shape[1] - 1), []
@@ -213,14 +269,22 @@ class Vocabulary:
             return [w[1:] if w[0] == SPACE and w[1:2] not in ("", SPACE) else w for w in found]
         return text.replace("\n", " \n").split(" ")
 
+    def _encoded(self, surfaces: Iterable[str]) -> dict[str, bytes]:
+        """Piece ids of each string as it stands, searched with others of its length."""
+        by_length: dict[int, list[str]] = {}
+        for surface in surfaces:
+            by_length.setdefault(len(surface), []).append(surface)
+        return {surface: ids for length, group in by_length.items() for k in range(0, len(group), WORDS_AT_ONCE)
+                for surface, ids in zip(group[k:k + WORDS_AT_ONCE],
+                                        self._search(group[k:k + WORDS_AT_ONCE]) if length <= LONG_WORD else map(self._search_long, group[k:k + WORDS_AT_ONCE]))}
+
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids of each word, as bytes of 32-bit integers."""
-        by_length: dict[int, list[str]] = {}
         marked = {word: word if word[:1] in ("\n", SPACE) else SPACE + word for word in words}
-        for word, surface in marked.items():
-            by_length.setdefault(len(surface), []).append(word)
-        return {word: ids for group in by_length.values() for k in range(0, len(group), WORDS_AT_ONCE)
-                for word, ids in zip(group[k:k + WORDS_AT_ONCE], self._search([marked[w] for w in group[k:k + WORDS_AT_ONCE]]))}
+        cut = {surface: self._segments(surface) for surface in marked.values() if len(surface) > LONG_WORD}
+        ids = self._encoded({*(s for s in marked.values() if s not in cut), *(s for segments in cut.values() for s in segments)})
+        whole = {surface: b"".join(map(ids.__getitem__, segments)) for surface, segments in cut.items()}
+        return {word: whole[surface] if surface in whole else ids[surface] for word, surface in marked.items()}
 
     def encode(self, texts: Iterable[str | None], cache: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Piece ids of each whole text; none for an empty text or NULL."""

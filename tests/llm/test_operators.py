@@ -186,6 +186,25 @@ def test_unigram_search_finds_the_best_total_score():
     assert pieces.encode(["a?"])[0].tolist() == [1, 2, 0]
 
 
+def test_long_texts_without_spaces():
+    """Random runs of letters, one letter only, and characters outside the vocabulary."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = np.random.default_rng(2)
+    texts = ["a" * 50_000, "-=" * 9_999, *("".join(rng.choice(list(letters), 20_000)) for letters in ("ACGT", "abcdefghijklmnopqrstuvwxyz", "日本語中国人é👍𠀀x", "0123456789+/QqZz"))]
+    assert [i.tolist() for i in sentencepieces.load_vocabulary(path).encode(texts)] == library.encode(texts)
+
+
+def test_cutting_long_words_changes_no_piece(monkeypatch):
+    pieces = sentencepieces.Vocabulary(["<unk>", "▁", "a", "b", "ab", "▁a", "▁ab", "bba", "cab"], [0, -1, -2, -2, -2.5, -4, -9, -3, -4], [False] + [True] * 8, None, merges=False)
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.choice(list("aabbcd"), n)) for n in range(1, 60) for _ in range(5)]
+    whole = pieces.encode(words)
+    monkeypatch.setattr(sentencepieces, "LONG_WORD", 0)
+    monkeypatch.setattr(sentencepieces, "CHARS_AT_ONCE", 7)
+    assert [i.tolist() for i in pieces.encode(words)] == [i.tolist() for i in whole]
+
+
 def test_searches_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(60, 6)).round(3)]
