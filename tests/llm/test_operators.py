@@ -140,7 +140,7 @@ def test_rows_that_share_an_id(spark):
 def test_every_document_is_mixed_once_and_shares_stay_within_a_block(docs):
     places = mixing.mixed_places(docs, {"s0": 3, "s1": 1}, block_chars=100)
     assert sorted(r["doc_id"] for r in places.collect()) == sorted(texts_of(docs))
-    shares = mixing.cycle_shares({"a": 5, "b": 3.3, None: 0.01}, 100)
+    shares = mixing.cycle_shares({(False, "a"): 5, (False, "b"): 3.3, (False, None): 0.01}, 100)
     served = Counter()
     for source, _, slot in mixing.cycle_schedule(shares):
         served[source] += 1
@@ -156,6 +156,20 @@ def test_small_sources_are_interleaved(spark):
         assert all(abs(order[:n].count(s) - n / 3) <= 11 for s in ("s0", "s1", "s2"))
 
 
+def test_tens_of_thousands_of_sources(spark):
+    """One source with half of the weight beside 30,000 light ones, some of them twice as heavy as others."""
+    table = spark.range(90_000).selectExpr("id as doc_id", "repeat('x', 100) as text", "if(id % 3 = 0, 'large', concat('s', id % 30000)) as source")
+    assert mixing.mixed_places(table, block_chars=100).select("doc_id").distinct().count() == 90_000
+    weights = {"large": 3000.0, "twice": 2.0, "once": 1.0, None: 1.0}
+    rows = spark.range(60_000).selectExpr("id as doc_id", "'x' as text", "element_at(array('large', 'twice', 'once', null), cast(id % 4 + 1 as int)) as source")
+    places = mixing.mixed_places(rows, weights, block_chars=1).orderBy("slot", "doc_id").collect()
+    last = max(r["slot"] for r in places if r["source"] == "twice")
+    for end in range(last // 10, last, last // 10):
+        served = Counter(r["source"] for r in places if r["slot"] < end)
+        turns = served["twice"] + served["once"] + served[None]
+        assert abs(served["twice"] - turns / 2) <= 2 and abs(served["once"] - turns / 4) <= 2
+
+
 def test_the_encoded_corpus_keeps_the_mixed_order(spark):
     """Files of uneven sizes, which Spark reads back largest first."""
     table = spark.createDataFrame([(i, prose(i, 5 + i * 7 % 300), "en", f"s{i % 3}", 0) for i in range(400)], "doc_id long, text string, lang string, source string, n_chars long")
