@@ -30,6 +30,8 @@ from fleetlens.llm.storage import corpus_table, stored
 
 LENGTH = 200
 GRAMS = (48, 160, 190)
+#: A key with more than this part of all rows is joined without a shuffle; there are fewer such keys than its inverse.
+HOT_SHARE = 1 / 5000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -131,16 +133,27 @@ def _string_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
                                              ["id", "start", "first_hash", "second_hash"])
 
 
+def _marked(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """``rows`` whose key is among ``keys``, with its columns but ``copies``, the number of its rows.
+
+    Frequent keys are few, so they go to every task; no single task gets all rows of one.
+    """
+    frequent = F.broadcast(keys.where(F.col("copies") > total * HOT_SHARE).drop("copies"))
+    others = keys.where(F.col("copies") <= total * HOT_SHARE).drop("copies")
+    return rows.join(frequent, on).unionByName(rows.join(frequent.select(*on), on, "left_anti").join(others, on))
+
+
 def _decided(pieces: DataFrame, gram: int, length: int) -> tuple[DataFrame, DataFrame]:
     """Runs of repeated strings that whole phrases prove, and one phrase of each content that stays open."""
     parsed = stored(pieces.mapInArrow(lambda b: _phrase_rows(b, gram, length), "id long, piece int, start int, strings int, smallest long, content long, again boolean"), "phrases")
     shared = (parsed.groupBy("smallest").agg(F.count("*").alias("copies"), F.max("again").alias("again"), (F.min("content") == F.max("content")).alias("alike"))
-              .where("copies > 1 or again").select("smallest", F.expr("alike and not again").alias("alike")))
-    sharing = stored(parsed.drop("again").join(shared, "smallest"), "shared-phrases")
+              .where("copies > 1 or again").select("smallest", "copies", F.expr("alike and not again").alias("alike")))
+    total = parsed.count()
+    sharing = stored(_marked(parsed.drop("again"), shared, ["smallest"], total), "shared-phrases")
     unlike = sharing.where("not alike")
     contents = unlike.groupBy("smallest", "content").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     first = unlike.join(contents.drop("copies"), ["smallest", "content", "id"]).groupBy("smallest", "content", "id").agg(F.min(F.struct("start", "piece", "strings")).alias("at"))
-    copied = unlike.join(contents.where("copies > 1").select("smallest", "content"), ["smallest", "content"])
+    copied = _marked(unlike, contents.where("copies > 1").drop("id"), ["smallest", "content"], total)
     whole = sharing.where("alike").select("id", "start", "strings").union(copied.select("id", "start", "strings"))
     return whole, first.select("id", "at.piece", "at.start", "at.strings")
 
@@ -162,8 +175,9 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         found.append(whole)
         pieces = stored(_opened(pieces, open_phrases, length), "open-phrases")
     strings = stored(pieces.mapInArrow(lambda b: _string_rows(b, length), "id long, start int, first_hash long, second_hash int"), "edge-strings")
-    again = strings.groupBy("first_hash", "second_hash").agg(F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return reduce(DataFrame.union, found).union(strings.join(again, ["first_hash", "second_hash"]).select("id", "start", F.lit(1).alias("strings")))
+    again = strings.groupBy("first_hash", "second_hash").agg(F.count("*").alias("copies")).where("copies > 1")
+    repeated = _marked(strings, again, ["first_hash", "second_hash"], strings.count())
+    return reduce(DataFrame.union, found).union(repeated.select("id", "start", F.lit(1).alias("strings")))
 
 
 def covered_spans(runs: np.ndarray, length: int) -> list[tuple[int, int]]:
