@@ -269,22 +269,26 @@ class Vocabulary:
             return [w[1:] if w[0] == SPACE and w[1:2] not in ("", SPACE) else w for w in found]
         return text.replace("\n", " \n").split(" ")
 
-    def _encoded(self, surfaces: Iterable[str]) -> dict[str, bytes]:
-        """Piece ids of each string as it stands, searched with others of its length."""
+    def _encoded(self, marked: dict[str, str]) -> dict[str, bytes]:
+        """Piece ids of each value, by key; values of one length are searched together."""
         by_length: dict[int, list[str]] = {}
-        for surface in surfaces:
-            by_length.setdefault(len(surface), []).append(surface)
-        return {surface: ids for length, group in by_length.items() for k in range(0, len(group), WORDS_AT_ONCE)
-                for surface, ids in zip(group[k:k + WORDS_AT_ONCE],
-                                        self._search(group[k:k + WORDS_AT_ONCE]) if length <= LONG_WORD else map(self._search_long, group[k:k + WORDS_AT_ONCE]))}
+        for word, surface in marked.items():
+            by_length.setdefault(len(surface), []).append(word)
+        return {word: ids for length, group in by_length.items() for k in range(0, len(group), WORDS_AT_ONCE)
+                for word, ids in zip(group[k:k + WORDS_AT_ONCE], self._searched([marked[w] for w in group[k:k + WORDS_AT_ONCE]], length))}
+
+    def _searched(self, surfaces: list[str], length: int) -> list[bytes]:
+        return self._search(surfaces) if length <= LONG_WORD else [self._search_long(s) for s in surfaces]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Piece ids of each word, as bytes of 32-bit integers."""
         marked = {word: word if word[:1] in ("\n", SPACE) else SPACE + word for word in words}
-        cut = {surface: self._segments(surface) for surface in marked.values() if len(surface) > LONG_WORD}
-        ids = self._encoded({*(s for s in marked.values() if s not in cut), *(s for segments in cut.values() for s in segments)})
-        whole = {surface: b"".join(map(ids.__getitem__, segments)) for surface, segments in cut.items()}
-        return {word: whole[surface] if surface in whole else ids[surface] for word, surface in marked.items()}
+        cut = {word: self._segments(marked.pop(word)) for word in [w for w in marked if len(w) >= LONG_WORD]}
+        found = self._encoded(marked)
+        if cut:
+            ids = self._encoded({s: s for segments in cut.values() for s in segments})
+            found.update({word: b"".join(map(ids.__getitem__, segments)) for word, segments in cut.items()})
+        return found
 
     def encode(self, texts: Iterable[str | None], cache: dict[str, bytes] | None = None) -> list[np.ndarray]:
         """Piece ids of each whole text; none for an empty text or NULL."""
