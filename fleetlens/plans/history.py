@@ -3,12 +3,13 @@
 The history holds one slice per import, all rows with one ImportDate.  Each
 slice is first cut to one row per VM.  A VM's rows then stand in the order of
 the slices, and every report compares them with their neighbours in a single
-pass, however many slices there are.  All steps share one partitioning by VM.
+pass, however many slices there are.  All steps share one partitioning by VM
+and one sort by VM and ImportDate, so a task holds its rows in memory once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.keys import asc_nulls_last, name_key
@@ -48,15 +49,18 @@ def vm_states(history: DataFrame) -> DataFrame:
     return keep_first(named, [F.col("vm"), F.col("ImportDate")], order).join(F.broadcast(slices(history)), "ImportDate")
 
 
+def _by_vm() -> WindowSpec:
+    """A VM's slices in time, the order in which :func:`vm_states` leaves its rows, so windows over it sort nothing."""
+    return Window.partitionBy("vm").orderBy("ImportDate")
+
+
 def _compared(states: DataFrame) -> DataFrame:
     """Adds ``is_next`` (the VM was in the slice before), ``differing`` (columns that differ from there) and ``next_slice``."""
-    by_vm = Window.partitionBy("vm").orderBy("slice")
-
     def differs(c: str) -> Column:
         old, new = F.col(f"_before.{c}"), F.col(c)
         return ~(name_key(old).eqNullSafe(name_key(new)) if c in TEXTS else old.eqNullSafe(new))
 
-    return (states.withColumn("_before", F.lag(F.struct("slice", *STATE)).over(by_vm)).withColumn("next_slice", F.lead("slice").over(by_vm))
+    return (states.withColumn("_before", F.lag(F.struct("slice", *STATE)).over(_by_vm())).withColumn("next_slice", F.lead("slice").over(_by_vm()))
             .withColumn("is_next", F.coalesce(F.col("_before.slice") == F.col("slice") - 1, F.lit(False)))
             .withColumn("differing", F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(STATE)]))))
 
@@ -85,12 +89,12 @@ def vm_state_periods(history: DataFrame) -> DataFrame:
     ``valid_to`` is the date of the slice after the period, NULL while it lasts;
     the other columns are those of the period's first slice.
     """
-    by_vm = Window.partitionBy("vm").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-    begins = (~F.col("is_next") | (F.size("differing") > 0)).cast("int")
-    periods = (_compared(vm_states(history)).withColumn("period", F.sum(begins).over(by_vm)).groupBy("vm", "period")
-               .agg(F.min(F.struct("slice", "ImportDate", *STATE)).alias("first"), F.max(F.struct("slice", "next_date")).alias("last")))
-    return periods.select(F.col("vm").alias("VMName"), F.col("first.ImportDate").alias("valid_from"), F.col("last.next_date").alias("valid_to"),
-                          *[F.col(f"first.{c}").alias(c) for c in STATE])
+    begins = ~F.col("is_next") | (F.size("differing") > 0)
+    found = _compared(vm_states(history)).select("vm", "ImportDate", "next_date", *STATE, begins.alias("begins"))
+    # Of each period only the first and the last row stay, so the row after a first one is its period's last.
+    edges = found.withColumn("ends", F.coalesce(F.lead("begins").over(_by_vm()), F.lit(True))).where(F.col("begins") | F.col("ends"))
+    valid_to = F.when(F.col("ends"), F.col("next_date")).otherwise(F.lead("next_date").over(_by_vm()))
+    return edges.withColumn("valid_to", valid_to).where("begins").select(F.col("vm").alias("VMName"), F.col("ImportDate").alias("valid_from"), "valid_to", *STATE)
 
 
 def cluster_memory_forecast(history: DataFrame, host_info: DataFrame) -> DataFrame:

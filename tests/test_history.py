@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,29 @@ def test_periods_without_change(slices):
                             ("new", DAYS[2], None, 2, "ESX1"), ("gone", DAYS[0], DAYS[1], 2, "ESX1"), ("twice", DAYS[0], None, 1, "ESX1")], key=lambda r: r[:2])
 
 
+def test_periods_of_long_histories_match_a_walk_over_the_slices(spark):
+    """Made-up VMs over 12 slices, each with spells of 1 to 12 slices and gaps."""
+    dates, chance = [dt.datetime(2026, 1, 1) + dt.timedelta(days=7 * k) for k in range(12)], random.Random(5)
+    rows, expected = [], []
+    for vm in (f"vm{i}" for i in range(60)):
+        cpus, stays, before = 1, chance.random(), None
+        for k, date in enumerate(dates):
+            if chance.random() > stays:
+                cpus = chance.choice([None, 1, 2])
+            if chance.random() < 0.1:
+                before = None
+                continue
+            rows.append({"ImportDate": date, "VMName": vm, "CPUs": cpus})
+            following = dates[k + 1] if k + 1 < len(dates) else None
+            if before == (cpus,):
+                expected[-1] = (*expected[-1][:2], following, cpus)
+            else:
+                expected.append((vm, date, following, cpus))
+            before = (cpus,)
+    chance.shuffle(rows)
+    assert collect(history.vm_state_periods(table(spark, "vm_history", rows)), "VMName", "valid_from", "valid_to", "CPUs") == sorted(expected, key=lambda r: r[:2])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_changes_and_periods_lead_from_every_slice_to_the_next(spark, scale):
     stored = Tables(spark, tables_dir(scale)).vm_history

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from fleetlens.plans import adapters, inventory, projects, services
+from fleetlens.plans import adapters, history, inventory, projects, services
 from fleetlens.sources.tables import Tables
 from tests.conftest import tables_dir
 from fleetlens.jobs import catalogue
@@ -49,6 +49,14 @@ def test_adapter_pivot_main_job_shuffles_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_history_reports_sort_the_vms_once(spark):
+    """Every further sort would hold all rows of a task in memory again."""
+    stored = Tables(spark, tables_dir("sf0.001")).vm_history
+    for df in [history.vm_states(stored), history.vm_inventory_changes(stored), history.vm_state_periods(stored)]:
+        plan = plan_of(df)
+        assert plan.count("Sort [vm#") == 1 and plan.count("Exchange hashpartitioning(vm#") == 1
+
+
 def test_inventory_vm_side_shuffles_once_for_name_lookups(spark):
     t = Tables(spark, tables_dir("sf0.001"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
